@@ -27,7 +27,7 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
         """Write ``df`` as table ``name`` (overwrite or append) and return the stored table."""
@@ -37,14 +37,36 @@ class TableStore:
     def register(self, name: str) -> DataFrame:
         """Make the folder of ``name`` a catalog table (re-reading its files)."""
         q = self.qualified(name)
+        if self.exists(name):
+            self.spark.sql(f"REFRESH TABLE {q}")
+            location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").filter("col_name = 'Location'").first()
+            if location is None or location.data_type.rstrip("/") != self._qualified_path(name):
+                self.spark.sql(f"DROP TABLE {q}")  # external table: drops the entry, not the files
         if not self.exists(name):
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {q} USING parquet LOCATION '{self.path(name)}'")
+            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{self.path(name)}'")
         self.spark.sql(f"REFRESH TABLE {q}")
         return self.spark.table(q)
 
+    def _qualified_path(self, name: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return str(fs.makeQualified(path).toString()).rstrip("/")
+
     def read(self, name: str) -> DataFrame:
         return self.register(name)
 
+    def has_files(self, name: str) -> bool:
+        """Whether the table's folder exists (also for tables of earlier sessions)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
+    def read_files(self, name: str) -> DataFrame:
+        """The table's files as they are now (partition folders discovered)."""
+        return self.spark.read.parquet(self.path(name))
+
     def create_view(self, name: str, sql: str) -> DataFrame:
         """A catalog view (stores the query, not rows)."""
         q = self.qualified(name)
