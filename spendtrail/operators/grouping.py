@@ -123,8 +123,9 @@ def grouped(
 ) -> DataFrame:
     """Group ``df`` by collated ``labels`` (and exact ``keys``) and compute ``measures``.
 
-    ``labels`` and ``keys`` are ``(output name, column)`` pairs.  Each collated
-    group is shown under its binary-smallest spelling; null text reads as ''.
+    ``labels`` and ``keys`` are ``(output name, column)`` pairs.  Each label
+    column's collated group is shown under its binary-smallest spelling in the
+    whole input (so a label is the same on every row); null text reads as ''.
     Output columns: labels, keys, then measures, in the given order; with
     ``keep_keys`` also the collated keys ``__g0``, ``__g1``, ... of the labels.
     """
@@ -144,8 +145,19 @@ def grouped(
 
     per_spelling = base.groupBy(*group_cols, *lk).agg(
         *[p for m in plain for p in m.partial], F.count(F.lit(1)).alias("__rows"))
-    merged = per_spelling.groupBy(*group_cols).agg(
-        *[F.min(lab).alias(lab) for lab in lk], *[p for m in plain for p in m.merge])
+    if len(labels) == 1 and not keys:
+        merged = per_spelling.groupBy(*group_cols).agg(
+            F.min(lk[0]).alias(lk[0]), *[p for m in plain for p in m.merge])
+    elif labels:
+        # Each label column is a group of its own: its label is the smallest
+        # spelling over the whole input, the same on every row it appears in.
+        merged = per_spelling.groupBy(*group_cols).agg(
+            F.count(F.lit(1)).alias("__spellings"), *[p for m in plain for p in m.merge])
+        for g, lab in zip(gk, lk):
+            names = per_spelling.groupBy(g).agg(F.min(lab).alias(lab))
+            merged = merged.join(names, g, "left")
+    else:
+        merged = per_spelling.groupBy(*group_cols).agg(*[p for m in plain for p in m.merge])
 
     if distinct:
         counts = base.groupBy(*group_cols).agg(
