@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,11 +81,27 @@ class SilverLayer:
     columns.  Every property is a lazy DataFrame; nothing runs until an action.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], trips: DataFrame | None = None):
+    def __init__(self, raw: Mapping[str, DataFrame], trips: DataFrame | None = None, reuse: bool = False):
         self.raw = raw
         self._trips_override = trips
+        self.reuse = reuse
+        self._checked: dict[str, DataFrame] = {}
         tune_for_validation(next(iter(raw.values())).sparkSession)
 
+    def _shared(self, table: str, build) -> DataFrame:
+        """With ``reuse``, build a table's checked frame (raw columns kept) once and
+        persist it, so silver rows, quarantine and counts share one pass over the
+        raw rows.  Persisted blocks lost with an executor are recomputed from lineage."""
+        if table not in self._checked:
+            self._checked[table] = build(True).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._checked[table]
+
+    def release(self) -> None:
+        """Drop persisted checked frames."""
+        for df in self._checked.values():
+            df.unpersist()
+        self._checked.clear()
+
     # ---- trips -------------------------------------------------------------
     @cached_property
     def repeated_trip_ids(self) -> DataFrame:
@@ -95,6 +112,9 @@ class SilverLayer:
         """Silver trips with ``_k``; one row per kept raw trip row."""
         if self._trips_override is not None:
             return self._trips_override
+        if self.reuse:
+            kept = self.trips_checked().filter(F.col(ROW_OK))
+            return with_trip_totals(kept.select(KEY, *TRIPS.names))
         return silver_trip_rows(self.raw["raw_viagem"])
 
     @cached_property
@@ -103,6 +123,11 @@ class SilverLayer:
 
     def trips_checked(self, keep_raw: bool = False) -> DataFrame:
         """Every raw trip row with all rule flags, ``repeated_id`` included."""
+        if self.reuse:
+            return self._shared(TRIPS.raw_table, self._trips_checked)
+        return self._trips_checked(keep_raw)
+
+    def _trips_checked(self, keep_raw: bool) -> DataFrame:
         rep = self.repeated_trip_ids.select(KEY, F.lit(True).alias("_rep"))
         typed = typed_rows(self.raw["raw_viagem"], TRIPS, keep_raw=keep_raw)
         flagged = typed.join(rep, KEY, "left")
@@ -114,6 +139,11 @@ class SilverLayer:
     def child_checked(self, table: str, keep_raw: bool = False) -> DataFrame:
         """Every raw row of a child table with ``_orphan`` and all rule flags
         (for legs, ``repeated_sequence`` among non-orphan rows)."""
+        if self.reuse:
+            return self._shared(table, lambda keep: self._child_checked(table, keep))
+        return self._child_checked(table, keep_raw)
+
+    def _child_checked(self, table: str, keep_raw: bool) -> DataFrame:
         spec = SPECS[table]
         typed = typed_rows(self.raw[table], spec, keep_raw=keep_raw)
         keys = self.trip_keys.select(KEY, F.lit(True).alias("_has_trip"))
@@ -137,7 +167,7 @@ class SilverLayer:
     def child(self, table: str) -> DataFrame:
         """Silver rows of a child table (with ``_k``), without surrogate keys."""
         spec = SPECS[table]
-        if table == LEGS.raw_table:
+        if table == LEGS.raw_table or self.reuse:
             kept = self.child_checked(table).filter(~F.col(ORPHAN) & F.col(ROW_OK))
             return kept.select(KEY, *spec.names)
         clean = typed_rows(self.raw[table], spec).filter(F.col(ROW_OK))

@@ -65,8 +65,10 @@ def load_counts(silver: SilverLayer, staged: Mapping[str, DataFrame]) -> DataFra
 
 
 def stage_silver(silver: SilverLayer) -> dict[str, DataFrame]:
-    """Compute and checkpoint the four silver tables."""
-    return {name: _checkpoint(silver.table(name)) for name in SILVER_TABLES.values()}
+    """Compute and checkpoint the four silver tables (keyed tables are already
+    checkpointed by their key assignment)."""
+    return {name: (_checkpoint(silver.table(name)) if raw == "raw_viagem" else silver.table(name))
+            for raw, name in SILVER_TABLES.items()}
 
 
 def publish(store: TableStore, staged: Mapping[str, DataFrame]) -> None:
@@ -92,19 +94,31 @@ def load_silver(silver: SilverLayer, store: TableStore, mode: str = "quarantine"
     return report
 
 
+def shared_layer(spark: SparkSession, folder: str) -> SilverLayer:
+    """A silver layer whose checked frames are computed once and reused."""
+    return SilverLayer(layer(spark, folder).raw, reuse=True)
+
+
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, validate and publish all four silver tables; report kept, dropped
     and quarantined rows per table."""
-    return load_silver(layer(spark, folder), TableStore(spark))
+    silver = shared_layer(spark, folder)
+    try:
+        return load_silver(silver, TableStore(spark))
+    finally:
+        silver.release()
 
 
 def silver_load_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Strict load: publish only when no raw row breaks a rule; otherwise publish
     nothing and return the violations per (table, rule)."""
+    silver = shared_layer(spark, folder)
     try:
-        load_silver(layer(spark, folder), TableStore(spark), mode="strict")
+        load_silver(silver, TableStore(spark), mode="strict")
     except SilverLoadError as err:
         return err.violations
+    finally:
+        silver.release()
     return spark.createDataFrame([], "table string, rule string, rows bigint")
 
 

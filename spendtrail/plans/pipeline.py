@@ -27,12 +27,13 @@ def run_pipeline(spark: SparkSession, archives: Sequence[str], store: TableStore
                  year: int = EXPORT_YEAR) -> DataFrame:
     """Load the archives end to end and return the published gold table."""
     raw, counts = stage_raw(spark, archives, year)
-    silver = SilverLayer(raw)
+    silver = SilverLayer(raw, reuse=True)
     staged = stage_silver(silver)
     quarantine = quarantine_rows(silver).checkpoint(eager=True)
     report = load_counts(silver, staged).checkpoint(eager=True)
     payments = staged["silver_pagamento"].withColumn(KEY, collated_key("id_viagem"))
     gold = payments_by_agency(payments).checkpoint(eager=True)
+    silver.release()
 
     for table, df in raw.items():
         store.write(df, table)

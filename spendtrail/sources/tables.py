@@ -9,9 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.schemas import LOAD_TABLES, RAW_COLUMNS
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than task slots over all slots.
+
+    Parsing and checking raw rows is CPU-bound; a small export stored as one
+    file (one row group) would otherwise be parsed by a single task.  Inputs
+    with at least as many splits as slots are returned unchanged, so large
+    tables are never shuffled here.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One raw table from ``{folder}/{table}.parquet``, columns in export order."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*RAW_COLUMNS[table])
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*RAW_COLUMNS[table])
+    return spread_small_input(df)
 
 
 def read_raw(spark: SparkSession, folder: str, tables: Iterable[str] = LOAD_TABLES) -> dict[str, DataFrame]:
