@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.text import collated_key
 from spendtrail.operators.grouping import distinct_count, grouped, rows, total
-from spendtrail.operators.keys import top_k
+from spendtrail.operators.keys import dense_index, top_k
 from spendtrail.operators.silver import KEY, ORPHAN
 from spendtrail.operators.validate import ROW_OK
 from spendtrail.plans.common import layer
@@ -102,3 +102,41 @@ def leg_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     counts = silver.trips.select(KEY).join(per_trip, KEY, "left").select(
         F.coalesce("__n", F.lit(0)).cast("long").alias("n_trechos"))
     return counts.groupBy("n_trechos").agg(F.count(F.lit(1)).alias("qtd_viagens"))
+
+
+def itinerary_order(legs: DataFrame) -> DataFrame:
+    """Infer each leg's position in its trip's itinerary.
+
+    Legs of a trip are ordered by departure date; on the same date a leg that
+    leaves from a city where no leg of the trip arrives (the start of a chain)
+    comes first, then arrival date, the given leg number and the leg key.  The
+    position is computed with the distributed dense index (range partitioning
+    splits even a very long trip over many tasks) minus the index of the trip's
+    first leg; the previous leg is found by an equi-join on (trip, position - 1).
+    """
+    city = collated_key("destino_cidade")
+    arrivals = legs.select(KEY, city.alias("__city")).distinct().withColumn("__arrived", F.lit(True))
+    hinted = legs.join(arrivals, (legs[KEY] == arrivals[KEY]) & (collated_key(legs["origem_cidade"]) ==
+                                                                 arrivals["__city"]), "left") \
+        .select(legs["*"], F.coalesce(arrivals["__arrived"], F.lit(False)).alias("__continues"))
+    order = [F.col(KEY), F.col("origem_data").asc_nulls_last(), F.col("__continues"),
+             F.col("destino_data").asc_nulls_last(), F.col("sequencia_trecho").asc_nulls_last(), F.col("id_trecho")]
+    indexed = dense_index(hinted, order, "__i")
+    firsts = indexed.groupBy(KEY).agg(F.min("__i").alias("__first"))
+    placed = indexed.join(firsts, KEY).withColumn("posicao_inferida", (F.col("__i") - F.col("__first") + 1).cast("int"))
+    previous = placed.select(KEY, (F.col("posicao_inferida") + 1).alias("posicao_inferida"),
+                             F.col("destino_cidade").alias("destino_anterior"))
+    joined = placed.join(previous, [KEY, "posicao_inferida"], "left")
+    return joined.select(
+        "id_trecho", "id_viagem", "sequencia_trecho", "posicao_inferida", "origem_data", "origem_cidade",
+        "destino_cidade", "destino_anterior",
+        (collated_key("destino_anterior") == collated_key("origem_cidade")).alias("encadeado"))
+
+
+def itinerary_order_without_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs without a leg number, placed in their trip's itinerary by chaining
+    cities and dates: inferred position, the previous leg's arrival city and
+    whether this leg leaves from it."""
+    silver = layer(spark, folder, "raw_trecho")
+    ordered = itinerary_order(silver.keyed("raw_trecho"))
+    return ordered.filter(F.col("sequencia_trecho").isNull()).drop("sequencia_trecho")
