@@ -87,3 +87,17 @@ def trip_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("pago", zero).cast("decimal(20,2)").alias("diarias_pagas"))
     out = out.withColumn("diferenca", (F.col("valor_diarias") - F.col("diarias_pagas")).cast("decimal(21,2)"))
     return out.filter(F.col("diferenca") != 0)
+
+
+def agency_payment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parent agency: recorded cost of its trips next to the payments made
+    for them (amounts null as 0) and the difference."""
+    silver = layer(spark, folder, "raw_pagamento")
+    zero = F.lit(0).cast("decimal(10,2)")
+    paid = silver.payments.groupBy(KEY).agg(F.sum(F.coalesce("valor", zero)).alias("__pago"))
+    trips = silver.trips.select(KEY, "nome_orgao_superior", "valor_total").join(paid, KEY, "left") \
+        .withColumn("__pago", F.coalesce("__pago", zero))
+    out = grouped(trips, [("orgao", "nome_orgao_superior")],
+                  [rows("qtd_viagens"), total("custo_registrado", "valor_total", "decimal(22,2)"),
+                   total("valor_pago", "__pago", "decimal(22,2)")])
+    return out.withColumn("diferenca", (F.col("custo_registrado") - F.col("valor_pago")).cast("decimal(23,2)"))

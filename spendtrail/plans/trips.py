@@ -172,3 +172,10 @@ def negative_duration_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips whose end date precedes their start date."""
     return _trips(spark, folder).filter(F.col("duracao_dias") < 0).select(
         "id_viagem", "data_inicio", "data_fim", "duracao_dias")
+
+
+def cost_by_job_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, total and mean cost per traveller job title (collated)."""
+    return grouped(_trips(spark, folder), [("cargo", "cargo")],
+                   [rows("qtd_viagens"), total("custo_total", "valor_total", "decimal(22,2)"),
+                    mean("custo_medio", "valor_total", "decimal(16,6)")])
