@@ -86,7 +86,8 @@ class SilverLayer:
         self._trips_override = trips
         self.reuse = reuse
         self._checked: dict[str, DataFrame] = {}
-        tune_for_validation(next(iter(raw.values())).sparkSession)
+        tune_for_validation(raw["raw_viagem"].sparkSession if "raw_viagem" in raw
+                            else next(iter(raw.values())).sparkSession)
 
     def _shared(self, table: str, build) -> DataFrame:
         """With ``reuse``, build a table's checked frame (raw columns kept) once and

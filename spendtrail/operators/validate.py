@@ -9,7 +9,7 @@ native expressions, so a table is typed and checked in a single pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,14 +58,10 @@ def _any(flags: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
 
 
-def typed_rows(raw: DataFrame, spec: SilverSpec, keep_raw: bool = False) -> DataFrame:
-    """Silver columns of every raw row plus its check flags.
-
-    Output: ``_k`` (collated trip id), ``_raw_id``, the spec's silver columns
-    (texts unchanged with null as '', parsed values null when blank or invalid),
-    one boolean per (rule, raw column), one per rule, and ``_row_ok``.  With
-    ``keep_raw`` the raw columns are kept under their own names, prefixed ``raw:``.
-    """
+@lru_cache(maxsize=None)
+def _projection(spec: SilverSpec, raw_columns: tuple[str, ...] | None) -> tuple[list[Column], list[Column]]:
+    """The typed-and-flagged projection of a spec, built once per process (the
+    expressions are unresolved, so every DataFrame can reuse them)."""
     out: list[Column] = [collated_key(TRIP_ID).alias(KEY), F.col(TRIP_ID).alias(RAW_ID)]
     flags: dict[str, Column] = {}
     for f in spec.fields:
@@ -82,15 +78,25 @@ def typed_rows(raw: DataFrame, spec: SilverSpec, keep_raw: bool = False) -> Data
             flags[ColumnCheck("too_long", f.source, f.width).flag] = F.coalesce(
                 text_length(f.source) > F.lit(f.width), F.lit(False))
     out += [c.alias(name) for name, c in flags.items()]
-    if keep_raw:
-        out += [F.col(c).alias(f"raw:{c}") for c in raw.columns]
-    typed = raw.select(*out)
-
+    if raw_columns:
+        out += [F.col(c).alias(f"raw:{c}") for c in raw_columns]
     checks = column_checks(spec)
     rules = [r for r in ROW_RULES if any(c.rule == r for c in checks)]
-    per_rule = {r: _any([F.col(c.flag) for c in checks if c.rule == r]) for r in rules}
-    typed = typed.select("*", *[v.alias(rule_flag(r)) for r, v in per_rule.items()])
-    return typed.withColumn(ROW_OK, ~_any([F.col(rule_flag(r)) for r in rules]))
+    per_rule = [_any([F.col(c.flag) for c in checks if c.rule == r]).alias(rule_flag(r)) for r in rules]
+    ok = (~_any([F.col(c.flag) for c in checks])).alias(ROW_OK)
+    return out, per_rule + [ok]
+
+
+def typed_rows(raw: DataFrame, spec: SilverSpec, keep_raw: bool = False) -> DataFrame:
+    """Silver columns of every raw row plus its check flags.
+
+    Output: ``_k`` (collated trip id), ``_raw_id``, the spec's silver columns
+    (texts unchanged with null as '', parsed values null when blank or invalid),
+    one boolean per (rule, raw column), one per rule, and ``_row_ok``.  With
+    ``keep_raw`` the raw columns are kept under their own names, prefixed ``raw:``.
+    """
+    first, second = _projection(spec, tuple(raw.columns) if keep_raw else None)
+    return raw.select(*first).select("*", *second)
 
 
 def rules_of(spec: SilverSpec) -> list[str]:

@@ -65,19 +65,27 @@ def foreign_legs_by_country(spark: SparkSession, folder: str, home: str = "Brasi
 
 def leg_continuity_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive legs of a trip where the next does not leave from the city the
-    previous one reached (legs with a leg number, paired by the next larger one)."""
+    previous one reached (legs with a leg number, paired by the next larger one).
+
+    Legs are numbered 1..n in (trip, leg number) order by the distributed dense
+    index, so a leg's successor is the leg with the next index and the same trip:
+    an equi-join, with no window over a trip's legs, however many legs a trip has.
+    """
     legs = _legs(spark, folder).filter(F.col("sequencia_trecho").isNotNull())
-    w = Window.partitionBy(KEY).orderBy("sequencia_trecho")
-    paired = legs.select(
-        KEY, F.min("id_viagem").over(Window.partitionBy(KEY)).alias("id_viagem"),
-        F.col("sequencia_trecho").alias("sequencia_anterior"),
-        F.col("destino_cidade").alias("destino_anterior"),
-        F.lead("sequencia_trecho").over(w).alias("sequencia_seguinte"),
-        F.lead("origem_cidade").over(w).alias("origem_seguinte"),
-    ).filter(F.col("sequencia_seguinte").isNotNull())
-    gaps = paired.filter(collated_key("destino_anterior") != collated_key("origem_seguinte"))
-    return gaps.select("id_viagem", "sequencia_anterior", "sequencia_seguinte",
-                       "destino_anterior", "origem_seguinte")
+    numbered = dense_index(legs.select(KEY, "id_viagem", "sequencia_trecho", "origem_cidade", "destino_cidade"),
+                           [F.col(KEY), F.col("sequencia_trecho")], "__i")
+    following = numbered.select(KEY, (F.col("__i") - 1).alias("__i"),
+                                F.col("sequencia_trecho").alias("sequencia_seguinte"),
+                                F.col("origem_cidade").alias("origem_seguinte"))
+    pairs = numbered.join(following, [KEY, "__i"]).select(
+        KEY, F.col("sequencia_trecho").alias("sequencia_anterior"), "sequencia_seguinte",
+        F.col("destino_cidade").alias("destino_anterior"), "origem_seguinte")
+    gaps = pairs.filter(collated_key("destino_anterior") != collated_key("origem_seguinte"))
+    # Smallest spelling of each trip id: distinct spellings first (hash aggregate), then the minimum.
+    names = (legs.select(KEY, "id_viagem").distinct().groupBy(KEY)
+             .agg(F.min("id_viagem").alias("id_viagem")))
+    return gaps.join(names, KEY).select("id_viagem", "sequencia_anterior", "sequencia_seguinte",
+                                        "destino_anterior", "origem_seguinte")
 
 
 def leg_dates_outside_trip(spark: SparkSession, folder: str) -> DataFrame:
