@@ -1,6 +1,6 @@
 """The silver layer: typed, validated trips, tickets, payments and legs.
 
-Rules (the load's contract):
+Rules (what the load guarantees):
 
 * trip ids and labels compare collated (case, accents, trailing blanks ignored);
 * a trip whose id occurs in more than one raw row is quarantined whole, as is
@@ -193,7 +193,7 @@ class SilverLayer:
 
     # ---- published shapes --------------------------------------------------
     def table(self, silver_name: str) -> DataFrame:
-        """A silver table exactly as published (contract columns only)."""
+        """A silver table exactly as published (published columns only)."""
         if silver_name == TRIPS.table:
             return self.trips.select(*TRIP_OUTPUT)
         spec = next(s for s in SPECS.values() if s.table == silver_name)

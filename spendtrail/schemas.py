@@ -1,4 +1,4 @@
-"""Table contracts of the travel-spending data.
+"""Table layouts of the travel-spending data.
 
 Raw tables mirror the publisher's CSV exports column by column: every field is
 text and columns bind by position, so the order below is the file order.

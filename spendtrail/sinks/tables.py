@@ -14,6 +14,9 @@ from spendtrail.session import warehouse_path
 
 
 class TableStore:
+    # Catalog entries this process created: (database, table) -> location.
+    _registered: dict[tuple[str, str], str] = {}
+
     def __init__(self, spark: SparkSession, root: str | None = None, database: str = "viagens"):
         self.spark = spark
         self.database = database
@@ -37,13 +40,16 @@ class TableStore:
     def register(self, name: str) -> DataFrame:
         """Make the folder of ``name`` a catalog table (re-reading its files)."""
         q = self.qualified(name)
-        if self.exists(name):
+        entry = (self.database, name)
+        known = self._registered.get(entry) == self.path(name) and self.exists(name)
+        if not known and self.exists(name):
             self.spark.sql(f"REFRESH TABLE {q}")
             location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").filter("col_name = 'Location'").first()
             if location is None or location.data_type.rstrip("/") != self._qualified_path(name):
                 self.spark.sql(f"DROP TABLE {q}")  # external table: drops the entry, not the files
         if not self.exists(name):
             self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{self.path(name)}'")
+        self._registered[entry] = self.path(name)
         self.spark.sql(f"REFRESH TABLE {q}")
         return self.spark.table(q)
 

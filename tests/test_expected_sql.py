@@ -1,4 +1,4 @@
-"""Every query that has reference SQL must return exactly the rows DuckDB
+"""Every query that has an SQL statement of its result must return exactly the rows DuckDB
 computes from the same raw tables (the small scale and the odd-rows copy)."""
 
 import datetime as dt
@@ -10,11 +10,11 @@ import duckdb
 import pytest
 
 from spendtrail.plans import gold, ingest, legs, load, payments, quality, questions, tickets, trips, upsert
-from spendtrail.plans.sql import reference_queries
+from spendtrail.plans.sql import expected_queries
 
 MODULES = [gold, questions, load, trips, payments, legs, tickets, quality, upsert, ingest]
 RAW = ("raw_viagem", "raw_trecho", "raw_passagem", "raw_pagamento", "raw_viagem_delta")
-REFERENCE = reference_queries()
+EXPECTED = expected_queries()
 
 
 def plan_for(name):
@@ -49,11 +49,11 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference(spark, folder, duck, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_matches_expected_sql(spark, folder, duck, name):
     df = plan_for(name)(spark, folder)
     got = df.collect()
-    cur = duck.execute(REFERENCE[name])
+    cur = duck.execute(EXPECTED[name])
     cols = [d[0] for d in cur.description]
     want = cur.fetchall()
     assert list(df.columns) == cols
