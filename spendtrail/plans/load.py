@@ -135,3 +135,33 @@ def silver_payments(spark: SparkSession, folder: str) -> DataFrame:
 def silver_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Silver legs: orphans dropped, leg number, dates and per diems parsed, keyed 1..n."""
     return layer(spark, folder, "raw_trecho").table("silver_trecho")
+
+
+def create_layers(spark: SparkSession, store: TableStore, reset: bool = False) -> DataFrame:
+    """Create the raw and silver tables of a store as empty, typed tables.
+
+    Existing tables are kept unless ``reset`` is set, which replaces them with
+    empty ones.  Returns the catalog listing of the store's database."""
+    from spendtrail.operators.silver import SilverLayer
+    from spendtrail.schemas import raw_schema
+    empty_raw = {t: spark.createDataFrame([], raw_schema(t)) for t in LOAD_TABLES}
+    layouts = {t: df for t, df in empty_raw.items()}
+    silver = SilverLayer(empty_raw)
+    layouts.update({name: silver.child(raw).drop("_k") if raw != "raw_viagem"
+                    else silver.table(name) for raw, name in SILVER_TABLES.items()})
+    for raw, name in SILVER_TABLES.items():
+        if raw != "raw_viagem":
+            spec = SPECS[raw]
+            layouts[name] = layouts[name].select(F.lit(None).cast("bigint").alias(spec.surrogate_key), *spec.names)
+    for name, df in layouts.items():
+        if reset or not store.has_files(name):
+            store.write(df.limit(0), name)
+        else:
+            store.register(name)
+    return spark.sql(f"SHOW TABLES IN `{store.database}`")
+
+
+def check_published_silver(store: TableStore) -> DataFrame:
+    """Declared constraints of the published silver tables, as violation rows."""
+    from spendtrail.operators.checks import check_silver_layer
+    return check_silver_layer({name: store.read(name) for name in SILVER_TABLES.values()})
