@@ -38,8 +38,17 @@ def csv_options(multiline: bool = True) -> dict[str, str]:
 
 
 def read_export_csv(spark: SparkSession, paths: str | Sequence[str], table: str,
-                    multiline: bool = True) -> DataFrame:
-    """All-text raw table ``table`` from CSV export files, bound by position."""
+                    multiline: bool = True, exact_line_breaks: bool = False) -> DataFrame:
+    """All-text raw table ``table`` from CSV export files, bound by position.
+
+    Spark's reader turns a CR LF inside a quoted field into LF; with
+    ``exact_line_breaks`` the files (``paths`` then lists or globs files) are
+    parsed by the export reader of ``sources.zipcsv`` instead, which keeps them."""
+    if exact_line_breaks:
+        from spendtrail.sources.zipcsv import list_archives, read_plain_csv
+        files = [paths] if isinstance(paths, str) else list(paths)
+        listed = [f for p in files for f in list_archives(spark, p, "*")]
+        return read_plain_csv(spark, listed, table)
     reader = spark.read.options(**csv_options(multiline)).schema(raw_schema(table))
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     return df.fillna("")

@@ -56,30 +56,36 @@ class ZipMemberReader(DataSourceReader):
                                                   names=names + ["_archive"])
             return pa.RecordBatch.from_arrays(arrays, names=names)
 
+        def parse(raw):
+            text = io.TextIOWrapper(raw, encoding="iso-8859-1", newline="")
+            rows = csv.reader(text, delimiter=";", quotechar='"', doublequote=True)
+            next(rows, None)  # header: names are ignored, columns bind by position
+            pending = []
+            for row in rows:
+                if not row:
+                    continue
+                if len(row) != width:
+                    raise ValueError(f"archive {archive}: member {member}: line {rows.line_num} has "
+                                     f"{len(row)} fields, expected {width}")
+                pending.append(row)
+                if len(pending) >= BATCH_ROWS:
+                    yield batch(pending)
+                    pending = []
+            if pending:
+                yield batch(pending)
+
         try:
+            if not member:  # a plain CSV file
+                with open(archive, "rb") as raw:
+                    yield from parse(raw)
+                return
             with zipfile.ZipFile(archive) as zf:
                 try:
                     info = zf.getinfo(member)
                 except KeyError:
                     raise ValueError(f"archive {archive}: member {member} is missing") from None
                 with zf.open(info) as raw:
-                    text = io.TextIOWrapper(raw, encoding="iso-8859-1", newline="")
-                    rows = csv.reader(text, delimiter=";", quotechar='"', doublequote=True)
-                    next(rows, None)  # header: names are ignored, columns bind by position
-                    pending = []
-                    for row in rows:
-                        if not row:
-                            continue
-                        if len(row) != width:
-                            raise ValueError(
-                                f"archive {archive}: member {member}: line {rows.line_num} has "
-                                f"{len(row)} fields, expected {width}")
-                        pending.append(row)
-                        if len(pending) >= BATCH_ROWS:
-                            yield batch(pending)
-                            pending = []
-                    if pending:
-                        yield batch(pending)
+                    yield from parse(raw)
         except (zipfile.BadZipFile, EOFError, OSError, zipfile.LargeZipFile) as err:
             raise ValueError(f"archive {archive}: member {member} cannot be read: {err}") from err
 
@@ -106,6 +112,14 @@ class ZipCsvDataSource(DataSource):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def read_plain_csv(spark: SparkSession, files: Sequence[str], table: str) -> DataFrame:
+    """All-text raw table from plain CSV files parsed by the same reader, one task
+    per file; line breaks inside quoted fields are kept byte for byte."""
+    spark.dataSource.register(ZipCsvDataSource)
+    return (spark.read.format("zipcsv").option("archives", json.dumps(list(files)))
+            .option("member", "").option("table", table).load())
+
+
 def list_archives(spark: SparkSession, location: str, pattern: str = "*.zip") -> list[str]:
     """Archive paths under ``location`` (listed by Spark, content not read)."""
     listed = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)

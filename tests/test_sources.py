@@ -83,3 +83,42 @@ def test_zip_wrong_field_count_fails(spark, tmp_path):
     make_archive(tmp_path / "f.zip", {"2025_Pagamento.csv": ROWS + [["1", "2", "3"]]})
     with pytest.raises(Exception, match="f.zip: member 2025_Pagamento.csv: line"):
         read_zip_member(spark, [str(tmp_path / "f.zip")], "2025_Pagamento.csv", "raw_pagamento").collect()
+
+
+def test_header_only_and_blank_lines(spark, tmp_path):
+    # Made-up file: a header, a blank line, one row, another blank line.
+    path = tmp_path / "sparse.csv"
+    path.write_bytes(("Coluna;" * 9 + "Coluna\r\n\r\n" + ";".join(["010"] + [""] * 9) + "\r\n\r\n")
+                     .encode("iso-8859-1"))
+    got = [list(r) for r in read_export_csv(spark, str(path), "raw_pagamento").collect()]
+    assert got == [["010"] + [""] * 9]
+    header_only = tmp_path / "header.csv"
+    write_csv(header_only, [])
+    assert read_export_csv(spark, str(header_only), "raw_pagamento").count() == 0
+
+
+def test_zip_header_only_member_and_blank_lines(spark, tmp_path):
+    make_archive(tmp_path / "g.zip", {"2025_Pagamento.csv": [], "2025_Viagem.csv": ROWS})
+    assert read_zip_member(spark, [str(tmp_path / "g.zip")], "2025_Pagamento.csv", "raw_pagamento").count() == 0
+    with zipfile.ZipFile(tmp_path / "h.zip", "w") as zf:
+        zf.writestr("2025_Pagamento.csv", ("h;" * 9 + "h\r\n\r\n" + ";".join(["011"] + [""] * 9) + "\r\n")
+                    .encode("iso-8859-1"))
+    got = [list(r) for r in read_zip_member(spark, [str(tmp_path / "h.zip")], "2025_Pagamento.csv",
+                                            "raw_pagamento").collect()]
+    assert got == [["011"] + [""] * 9]
+
+
+def test_quoting_cases_identical_in_csv_and_zip(spark, tmp_path):
+    # Made-up fields covering embedded separators, doubled quotes, line breaks and a trailing backslash.
+    rows = [["012", 'a; "b"', "x\r\ny", "c:\\", "", "NA", "null", "007", " ", "1,00"]]
+    write_csv(tmp_path / "q.csv", rows)
+    make_archive(tmp_path / "q.zip", {"2025_Pagamento.csv": rows})
+    from_csv = [list(r) for r in read_export_csv(spark, str(tmp_path / "q.csv"), "raw_pagamento").collect()]
+    from_zip = [list(r) for r in read_zip_member(spark, [str(tmp_path / "q.zip")], "2025_Pagamento.csv",
+                                                 "raw_pagamento").collect()]
+    assert from_zip == rows
+    # Spark's CSV reader normalises a CR LF inside quotes to LF; the exact path keeps it.
+    assert from_csv == [[v.replace("\r\n", "\n") for v in rows[0]]]
+    exact = [list(r) for r in read_export_csv(spark, str(tmp_path / "q.csv"), "raw_pagamento",
+                                              exact_line_breaks=True).collect()]
+    assert exact == rows
