@@ -86,12 +86,11 @@ def load_silver(silver: SilverLayer, store: TableStore, mode: str = "quarantine"
     elif mode != "quarantine":
         raise ValueError(f"unknown load mode {mode!r}")
     staged = stage_silver(silver)
-    quarantine = _checkpoint(quarantine_rows(silver))
-    report = _checkpoint(load_counts(silver, staged))
-    store.write(quarantine, "quarantine")
+    # Quarantine and report derive from the checked frames, which every check
+    # has already run over, so they are written directly.
+    store.write(quarantine_rows(silver), "quarantine")
     publish(store, staged)
-    store.write(report, "audit_silver_load")
-    return report
+    return store.write(load_counts(silver, staged), "audit_silver_load")
 
 
 def shared_layer(spark: SparkSession, folder: str) -> SilverLayer:
