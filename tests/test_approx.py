@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendtrail.functions.text import collated_key
-from spendtrail.operators.silver import KEY
 from spendtrail.plans import approx
 from spendtrail.plans.common import layer
 

@@ -2,7 +2,6 @@ from decimal import Decimal
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendtrail.functions.parse import br_date, br_decimal, unsigned_int
 from spendtrail.functions.text import collated_key

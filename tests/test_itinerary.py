@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from spendtrail.functions.text import collated_key
 from spendtrail.operators.silver import KEY
