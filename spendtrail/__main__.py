@@ -21,7 +21,8 @@ def report_names() -> list[str]:
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
-                if code and code.co_varnames[:2] == ("spark", "folder"):
+                returns = getattr(fn, "__annotations__", {}).get("return")
+                if code and code.co_varnames[:2] == ("spark", "folder") and returns in ("DataFrame", None):
                     names.add(name)
     return sorted(names)
 
