@@ -65,10 +65,14 @@ def load_counts(silver: SilverLayer, staged: Mapping[str, DataFrame]) -> DataFra
 
 
 def stage_silver(silver: SilverLayer) -> dict[str, DataFrame]:
-    """Compute and checkpoint the four silver tables (keyed tables are already
-    checkpointed by their key assignment)."""
-    return {name: (_checkpoint(silver.table(name)) if raw == "raw_viagem" else silver.table(name))
-            for raw, name in SILVER_TABLES.items()}
+    """Compute and stage the four silver tables.  Keyed tables are checkpointed by
+    their key assignment; the trip table is checkpointed too, unless the layer
+    shares persisted checked frames (then assigning the child keys has already
+    run every trip check)."""
+    staged = {name: silver.table(name) for raw, name in SILVER_TABLES.items() if raw != "raw_viagem"}
+    trips = silver.table(SILVER_TABLES["raw_viagem"])
+    staged[SILVER_TABLES["raw_viagem"]] = trips if silver.reuse else _checkpoint(trips)
+    return {name: staged[name] for name in SILVER_TABLES.values()}
 
 
 def publish(store: TableStore, staged: Mapping[str, DataFrame]) -> None:
