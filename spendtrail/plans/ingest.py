@@ -55,7 +55,9 @@ def ingest_incremental(spark: SparkSession, archives: Sequence[str], store: Tabl
                        year: int = EXPORT_YEAR, batch: int = 4, max_batches: int | None = None) -> DataFrame:
     """Append archives not yet loaded, ``batch`` archives per write.
 
-    Returns the ledger of loaded archives.  ``max_batches`` stops after that many
+    Each archive's rows land in the ``_archive=<file name>`` partition of every
+    raw table, so archive file names must be unique across the feed.  Returns
+    the ledger of loaded archives.  ``max_batches`` stops after that many
     batches (a planned stop; an unplanned one behaves the same on restart)."""
     done = set()
     if store.has_files(LEDGER):
