@@ -52,3 +52,15 @@ def test_published_layer_is_clean(spark, data_root, tmp_path):
     load_silver(silver, store)
     silver.release()
     assert check_published_silver(store).count() == 0
+
+
+def test_create_layers_keeps_or_resets(spark, tmp_path):
+    store = TableStore(spark, root=str(tmp_path / "store"), database="layers_test")
+    create_layers(spark, store)
+    # Made-up raw trip row.
+    store.write(spark.createDataFrame([("1",) + ("",) * 21], store.read("raw_viagem").schema), "raw_viagem")
+    create_layers(spark, store)
+    assert store.read("raw_viagem").count() == 1
+    create_layers(spark, store, reset=True)
+    assert store.read("raw_viagem").count() == 0
+    assert store.read("silver_pagamento").columns[0] == "id_pagamento"
