@@ -200,7 +200,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group, with all its columns: that with the smallest id."""
     groups = near_duplicates(documents, shingle_words, max_bits).where("doc_id <=> component_id")
-    chosen = stored(groups.groupBy("component_id").agg(F.min("text_key").alias("kept_key")).withColumnRenamed("component_id", "kept_id"), "kept-documents")
-    kept = documents.withColumn("text_key", text_key()).join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")))
-    one = Window.partitionBy("kept_id", "kept_key").orderBy("kept_id")
-    return kept.withColumn("copy", F.row_number().over(one)).where("copy = 1").select(*documents.columns)
+    chosen = stored(groups.groupBy("component_id").agg(F.min("text_key").alias("key")), "kept-documents").toDF("__id", "__key")
+    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key() == F.col("__key")))
+    copy = F.row_number().over(Window.partitionBy("__id", "__key").orderBy("__id"))  # a row can be there twice
+    return kept.withColumn("__copy", copy).where("__copy = 1").select(*documents.columns)

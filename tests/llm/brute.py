@@ -69,3 +69,49 @@ def near_duplicate_groups(documents, shingle=3, max_bits=2):
     for (doc, _), p in zip(documents, prints):
         first[group[p]] = min((x for x in (first.get(group[p]), doc) if x is not None), default=None)
     return [(doc, f"{p:016x}", first[group[p]]) for (doc, _), p in zip(documents, prints)]
+
+
+def text_statistics(documents):
+    out = []
+    for doc, text in documents:
+        text = text or ""
+        words, lines, seen, counts = SPACE_WORD.findall(text), 0, set(), {}
+        for line in text.split("\n"):
+            if SPACE_WORD.search(line):
+                lines += line in seen
+                seen.add(line)
+        for i in range(len(words) - 2):
+            counts.setdefault(tuple(words[i : i + 3]), []).append(i)
+        repeated = {i + k for at in counts.values() if len(at) > 1 for i in at for k in range(3)}
+        n = len(words)
+        out.append((doc, n, sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), lines, len(repeated), n < 50 or 100 * len(repeated) > 50 * n))
+    return out
+
+
+def line_dedup(documents, least=10):
+    blanks, counts = " \t\n\x0b\f\r", {}
+    split = [(doc, (text or "").split("\n")) for doc, text in documents]
+    for _, lines in split:
+        for key in {line.strip(blanks).translate(UPPER) for line in lines}:
+            counts[key] = counts.get(key, 0) + 1
+    out = []
+    for doc, lines in split:
+        kept = [x for x in lines if not (key := x.strip(blanks).translate(UPPER)) or counts[key] < least]
+        out.append((doc, len(lines), len(lines) - len(kept), sha256("\n".join(kept))))
+    return out
+
+
+def source_targets(sizes, weights=(1, 2, 3), most=3):
+    """Targets per source, sharing out again until none is above its limit."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    targets, free, left = {}, set(order), sum(sizes.values())
+    while free:
+        share = {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+        over = {s for s in free if share[s] > most * sizes[s]}
+        if not over:
+            return targets | share
+        targets |= {s: float(most * sizes[s]) for s in over}
+        left -= sum(most * sizes[s] for s in over)
+        free -= over
+    return targets
