@@ -2,9 +2,9 @@
 
 A word's best segmentation into vocabulary pieces is found by dynamic
 programming over its prefixes, and a prefix scores the same in every word that
-starts with it.  So the distinct words of a task are put in a trie: a node
-holds the best score and token count of its prefix, worked out once, and the
-count at a word's last node is the word's.
+starts with it.  So the distinct words of a stretch of texts form a trie, walked
+depth first by taking them in order: the scores of the prefix that a word shares
+with the last one are still there, and the count at its end is kept.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.llm.tables import read_table, text_or_empty
+from spendtrail.llm.words import text_slices
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-MAX_NODES = 500_000
-MAX_DEPTH = 64
+KNOWN_BYTES = 16 << 20
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -40,54 +40,54 @@ def piece_scores(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(rank) - total for rank, i in enumerate(ranked, 1)}
 
 
-class WordCounts(dict):
-    """Tokens of each word (as UTF-8 bytes), worked out when first asked for.
+class WordCounts:
+    """Tokens of words (as UTF-8 bytes), each worked out once.
 
-    A character that no piece covers costs a token per byte.  When the trie
-    reaches ``MAX_NODES`` it is started anew, which changes no count.  Beyond
-    ``MAX_DEPTH`` characters prefixes are no longer shared, nor words kept.
+    A character that no piece covers costs a token per byte.  When the words
+    known take up ``KNOWN_BYTES`` they are forgotten, which changes no count.
     """
 
     def __init__(self, scores: dict[str, float]):
-        super().__init__()
-        self._scores = scores
-        self._longest = max(map(len, scores), default=1)
         self._unknown = min(scores.values(), default=0.0) - 10
-        self._clear()
-
-    def _clear(self) -> None:
-        self.clear()
-        self._children, self._best = [{}], [(0.0, 0)]
-
-    def _extended(self, text: str, path: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best score and token count of ``text``, given those of all its prefixes, longest last."""
-        size, last = len(text), len(text[-1].encode())
-        best = (path[-1][0] + last * self._unknown, path[-1][1] + last)
-        for length in range(1, min(size, self._longest) + 1):
-            score = self._scores.get(text[size - length :])
-            if score is not None and path[-length][0] + score > best[0]:
-                best = (path[-length][0] + score, path[-length][1] + 1)
-        return best
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self._best) > MAX_NODES:
-            self._clear()
-        text = SPACE + word.decode()
-        node, path = 0, [(0.0, 0)]
-        for end in range(1, len(text) + 1):
-            if end > MAX_DEPTH:
-                path = [*path[-self._longest :], self._extended(text[max(0, end - self._longest) : end], path[-self._longest :])]
-                continue
-            child = self._children[node].get(text[end - 1])
-            if child is None:
-                child = self._children[node][text[end - 1]] = len(self._best)
-                self._children.append({})
-                self._best.append(self._extended(text[:end], path))
-            node = child
-            path.append(self._best[node])
-        if len(text) <= MAX_DEPTH:
-            self[word] = path[-1][1]
-        return path[-1][1]
+        self._endings: dict = {}  # pieces by their characters from the last to the first; the score under ""
+        for piece, score in scores.items():
+            node = self._endings
+            for char in reversed(piece):
+                node = node.setdefault(char, {})
+            node[""] = score
+        self._tokens: dict[bytes, int] = {}
+        self._size = 0
+
+    def totals(self, texts: list[list[bytes]]) -> list[int]:
+        """The tokens of each text, given as its words."""
+        if self._size > KNOWN_BYTES:
+            self._tokens, self._size = {}, 0
+        self._learn(sorted(set().union(*texts).difference(self._tokens)))
+        return [sum(map(self._tokens.__getitem__, words)) for words in texts]
+
+    def _learn(self, words: list[bytes]) -> None:
+        scores, tokens, before = [0.0], [0], ""  # of each prefix of the current word
+        for word in words:
+            text, shared = SPACE + word.decode(), 0
+            for a, b in zip(text, before):
+                if a != b:
+                    break
+                shared += 1
+            del scores[shared + 1 :], tokens[shared + 1 :]
+            for end in range(shared, len(text)):
+                size = len(text[end].encode())
+                best, count = scores[end] + size * self._unknown, tokens[end] + size
+                node, start = self._endings.get(text[end]), end
+                while node is not None:
+                    if "" in node and scores[start] + node[""] > best:
+                        best, count = scores[start] + node[""], tokens[start] + 1
+                    start -= 1
+                    node = node.get(text[start]) if start >= 0 else None
+                scores.append(best)
+                tokens.append(count)
+            self._tokens[word] = tokens[-1]
+            self._size += len(word)
+            before = text
 
 
 def token_counts(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -103,12 +103,10 @@ def token_counts(documents: DataFrame, vocabulary: str | None = None) -> DataFra
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = WordCounts(scores.value)
         for batch in batches:
-            n_words, n_tokens = [], []
-            for text in batch.column("text"):
-                words = text.as_py().encode().split()
-                n_words.append(len(words))
-                n_tokens.append(sum(map(counts.__getitem__, words)))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_words": pa.array(n_words, pa.int64()), "n_tokens": pa.array(n_tokens, pa.int64())})
+            for rows, _, _ in text_slices(batch, "text"):
+                words = [text.as_py().encode().split() for text in rows.column("text")]
+                n_words, n_tokens = pa.array(map(len, words), pa.int64()), pa.array(counts.totals(words), pa.int64())
+                yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "n_words": n_words, "n_tokens": n_tokens})
 
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     return texts.mapInArrow(counted, f"doc_id: {texts.schema['doc_id'].dataType.simpleString()}, n_words: bigint, n_tokens: bigint")
