@@ -50,12 +50,15 @@ def knapsack(budget: int, sizes: Sequence[int], counts: Sequence[int]) -> list[i
     return taken
 
 
-def chosen_counts(budget: int, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How many documents of each length add up to ``budget`` words, or nearly."""
-    total = int((sizes * counts).sum())
-    if budget >= total:
-        return counts
-    exact = counts * (budget / total)
+def chosen_counts(budget: int, sizes: np.ndarray, counts: np.ndarray, copies: int) -> np.ndarray:
+    """How many times documents of each length are taken to add up to ``budget``
+    words, which is less than all have, or nearly.
+
+    No more than one copy of each is taken unless the budget cannot be met
+    otherwise, as when most of a source is one long document; then up to
+    ``copies``.
+    """
+    exact = counts * (budget / int((sizes * counts).sum()))
     taken = np.floor(exact).astype(np.int64)
     left = budget - int((taken * sizes).sum())
     for i in np.argsort(taken - exact, kind="stable"):  # the largest fractions first
@@ -64,8 +67,18 @@ def chosen_counts(budget: int, sizes: np.ndarray, counts: np.ndarray) -> np.ndar
         if taken[i] < counts[i] and sizes[i] <= left:
             taken[i] += 1
             left -= int(sizes[i])
-    fits = np.flatnonzero((sizes <= left) & (taken < counts))
-    taken[fits] += np.array(knapsack(left, sizes[fits].tolist(), (counts - taken)[fits].tolist()), np.int64)
+    for most in (counts, counts * copies):
+        for i in np.argsort(-sizes, kind="stable"):
+            if left <= KNAPSACK_WORDS:
+                break
+            more = min(int(most[i] - taken[i]), left // int(sizes[i]))
+            taken[i] += more
+            left -= more * int(sizes[i])
+        fits = np.flatnonzero((sizes <= left) & (taken < most))
+        if left <= KNAPSACK_WORDS and len(fits):
+            more = np.array(knapsack(left, sizes[fits].tolist(), (most - taken)[fits].tolist()), np.int64)
+            taken[fits] += more
+            left -= int((more * sizes[fits]).sum())
     return taken
 
 
@@ -106,14 +119,14 @@ def mixed(documents: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: in
     targets = stored(targets, "source-targets").withColumnRenamed("source", "of")
 
     def planned(group: pd.DataFrame) -> pd.DataFrame:
-        """``each``: copies of every document; ``more``: documents of a length with one more."""
+        """``each``: copies of every document of a length; ``more``: how many of them get one more."""
         source_size = int(group["source_size"].iloc[0])
         budget = min(round(group["target"].iloc[0]), max_copies * source_size)
         each, rest = divmod(budget, source_size) if source_size else (0, 0)
-        more = np.zeros(len(group), np.int64)
-        some = (group["size"] > 0).to_numpy()
-        more[some] = chosen_counts(rest, group["size"].to_numpy()[some], group["n"].to_numpy()[some]) if rest else 0
-        return group.assign(each=each, more=more)[["source", "size", "first", "source_size", "target", "each", "more"]]
+        sizes, n, taken = group["size"].to_numpy(), group["n"].to_numpy(), np.zeros(len(group), np.int64)
+        if rest:
+            taken[sizes > 0] = chosen_counts(rest, sizes[sizes > 0], n[sizes > 0], max_copies - each)
+        return group.assign(each=each + taken // n, more=taken % n)[["source", "size", "first", "source_size", "target", "each", "more"]]
 
     plan = lengths.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").groupBy("source").applyInPandas(
         planned, "source: string, size: long, first: long, source_size: long, target: double, each: long, more: long")
