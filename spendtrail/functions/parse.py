@@ -16,10 +16,10 @@ from spendtrail.functions.text import blank_to_null
 AMOUNT_TYPE = "decimal(10,2)"
 
 # A plain decimal number once thousands dots are dropped and the comma became a point.
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Day and month of one or two digits, four-digit year.
-_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_DIGITS = r"^[0-9]+$"
+_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def br_decimal(c: str | Column, dtype: str = AMOUNT_TYPE) -> tuple[Column, Column]:

@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from spendtrail.functions.text import collated_key
 from spendtrail.operators.keys import with_surrogate_key
 from spendtrail.operators.validate import KEY, RAW_ID, ROW_OK, rule_flag, rules_of, typed_rows
 from spendtrail.schemas import CHILD_TABLES, LEGS, RULES, SPECS, TRIP_ID, TRIPS
-from spendtrail.session import tune_for_validation
+from spendtrail.session import scratch_path, tune_for_validation
 
 ORPHAN = "_orphan"
 TRIP_OUTPUT = TRIPS.names + ["valor_total", "duracao_dias"]
@@ -91,18 +90,15 @@ class SilverLayer:
 
     def _shared(self, table: str, build) -> DataFrame:
         """With ``reuse``, build a table's checked frame (raw columns kept) once and
-        persist it, so silver rows, quarantine and counts share one pass over the
-        raw rows.  Persisted blocks lost with an executor are recomputed from lineage."""
+        write it to the shared scratch folder, so silver rows, quarantine and counts
+        share one pass over the raw rows, each reading only the columns it needs."""
         if table not in self._checked:
-            self._checked[table] = build(True).persist(StorageLevel.MEMORY_AND_DISK)
+            checked = build(True)
+            path = scratch_path(checked.sparkSession, f"checked-{table}")
+            checked.write.parquet(path)
+            self._checked[table] = checked.sparkSession.read.schema(checked.schema).parquet(path)
         return self._checked[table]
 
-    def release(self) -> None:
-        """Drop persisted checked frames."""
-        for df in self._checked.values():
-            df.unpersist()
-        self._checked.clear()
-
     # ---- trips -------------------------------------------------------------
     @cached_property
     def repeated_trip_ids(self) -> DataFrame:

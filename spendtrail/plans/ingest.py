@@ -52,17 +52,19 @@ def ingest_archives(spark: SparkSession, archives: Sequence[str], store: TableSt
 
 
 def ingest_incremental(spark: SparkSession, archives: Sequence[str], store: TableStore,
-                       year: int = EXPORT_YEAR, batch: int = 4, max_batches: int | None = None) -> DataFrame:
-    """Append archives not yet loaded, ``batch`` archives per write.
+                       year: int = EXPORT_YEAR, batch: int | None = None, max_batches: int | None = None) -> DataFrame:
+    """Append archives not yet loaded, ``batch`` archives per write (as many as
+    the cluster has task slots, unless given).
 
-    Each archive's rows land in the ``_archive=<file name>`` partition of every
-    raw table, so archive file names must be unique across the feed.  Returns
+    Each archive's rows land in the ``_archive=<full path>`` partition of every
+    raw table, so archives of different folders may share a file name.  Returns
     the ledger of loaded archives.  ``max_batches`` stops after that many
     batches (a planned stop; an unplanned one behaves the same on restart)."""
     done = set()
     if store.has_files(LEDGER):
         done = {r.archive for r in store.read_files(LEDGER).select("archive").distinct().collect()}
     todo = [a for a in archives if a not in done]
+    batch = batch or spark.sparkContext.defaultParallelism
     batches = [todo[i:i + batch] for i in range(0, len(todo), batch)]
     for n, group in enumerate(batches):
         if max_batches is not None and n >= max_batches:

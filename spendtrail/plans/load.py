@@ -43,9 +43,11 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def load_counts(silver: SilverLayer, staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per silver table: raw rows, orphans dropped, rows quarantined, rows written."""
+    """Per staged silver table: raw rows, orphans dropped, rows quarantined, rows written."""
     parts = []
     for raw_table, name in SILVER_TABLES.items():
+        if name not in staged:
+            continue
         if raw_table == "raw_viagem":
             checked = silver.trips_checked()
             orphan = F.lit(0)
@@ -66,13 +68,9 @@ def load_counts(silver: SilverLayer, staged: Mapping[str, DataFrame]) -> DataFra
 
 def stage_silver(silver: SilverLayer) -> dict[str, DataFrame]:
     """Compute and stage the four silver tables.  Keyed tables are checkpointed by
-    their key assignment; the trip table is checkpointed too, unless the layer
-    shares persisted checked frames (then assigning the child keys has already
-    run every trip check)."""
-    staged = {name: silver.table(name) for raw, name in SILVER_TABLES.items() if raw != "raw_viagem"}
-    trips = silver.table(SILVER_TABLES["raw_viagem"])
-    staged[SILVER_TABLES["raw_viagem"]] = trips if silver.reuse else _checkpoint(trips)
-    return {name: staged[name] for name in SILVER_TABLES.values()}
+    their key assignment, the trip table here."""
+    return {name: _checkpoint(silver.table(name)) if raw == "raw_viagem" else silver.table(name)
+            for raw, name in SILVER_TABLES.items()}
 
 
 def publish(store: TableStore, staged: Mapping[str, DataFrame]) -> None:
@@ -105,39 +103,52 @@ def shared_layer(spark: SparkSession, folder: str) -> SilverLayer:
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, validate and publish all four silver tables; report kept, dropped
     and quarantined rows per table."""
-    silver = shared_layer(spark, folder)
-    try:
-        return load_silver(silver, TableStore(spark))
-    finally:
-        silver.release()
+    return load_silver(shared_layer(spark, folder), TableStore(spark))
 
 
 def silver_load_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Strict load: publish only when no raw row breaks a rule; otherwise publish
     nothing and return the violations per (table, rule)."""
-    silver = shared_layer(spark, folder)
     try:
-        load_silver(silver, TableStore(spark), mode="strict")
+        load_silver(shared_layer(spark, folder), TableStore(spark), mode="strict")
     except SilverLoadError as err:
         return err.violations
-    finally:
-        silver.release()
     return spark.createDataFrame([], "table string, rule string, rows bigint")
 
 
+def load_table(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+    """Build and publish the silver table of one raw table.
+
+    Writes the table, its quarantined rows with the rules they break
+    (``quarantine_<table>``) and its counts, dropped orphans among them
+    (``audit_load_<table>``); returns the stored table."""
+    name, store = SILVER_TABLES[raw_table], TableStore(spark)
+    silver = SilverLayer(layer(spark, folder, raw_table).raw, reuse=True)
+    table = silver.table(name)
+    staged = {name: _checkpoint(table) if raw_table == "raw_viagem" else table}
+    store.write(quarantine_rows(silver, (raw_table,)), f"quarantine_{name}")
+    store.write(load_counts(silver, staged), f"audit_load_{name}")
+    return store.write(staged[name], name)
+
+
+def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips: typed, validated, with total cost and duration."""
+    return load_table(spark, folder, "raw_viagem")
+
+
 def silver_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Silver tickets: orphans dropped, fare, fee and issue date parsed, keyed 1..n."""
-    return layer(spark, folder, "raw_passagem").table("silver_passagem")
+    return load_table(spark, folder, "raw_passagem")
 
 
 def silver_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Silver payments: orphans dropped, amount parsed, keyed 1..n."""
-    return layer(spark, folder, "raw_pagamento").table("silver_pagamento")
+    return load_table(spark, folder, "raw_pagamento")
 
 
 def silver_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Silver legs: orphans dropped, leg number, dates and per diems parsed, keyed 1..n."""
-    return layer(spark, folder, "raw_trecho").table("silver_trecho")
+    return load_table(spark, folder, "raw_trecho")
 
 
 def create_layers(spark: SparkSession, store: TableStore, reset: bool = False) -> DataFrame:
@@ -164,6 +175,24 @@ def create_layers(spark: SparkSession, store: TableStore, reset: bool = False) -
     return spark.sql(f"SHOW TABLES IN `{store.database}`")
 
 
+def fresh_layers(spark: SparkSession, folder: str, database: str = "viagens_setup") -> DataFrame:
+    """Set up ``database`` afresh and describe it.
+
+    The database and all its tables are dropped, then the raw tables (columns as
+    in ``folder``) and the silver tables are created, empty and typed.  Returns
+    one row per table and column, as the catalog has them, with the table's
+    number of rows."""
+    spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+    store = TableStore(spark, database=database)
+    create_layers(spark, store, reset=True)
+    rows = []
+    for table in [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]:
+        df = spark.table(store.qualified(table))
+        count = df.count()
+        rows += [(table, i, f.name, f.dataType.simpleString(), count) for i, f in enumerate(df.schema.fields, 1)]
+    return spark.createDataFrame(rows, "tabela string, posicao int, coluna string, tipo string, linhas bigint")
+
+
 def check_published_silver(store: TableStore) -> DataFrame:
     """Declared constraints of the published silver tables, as violation rows."""
     from spendtrail.operators.checks import check_silver_layer

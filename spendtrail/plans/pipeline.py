@@ -33,7 +33,6 @@ def run_pipeline(spark: SparkSession, archives: Sequence[str], store: TableStore
     report = load_counts(silver, staged).checkpoint(eager=True)
     payments = staged["silver_pagamento"].withColumn(KEY, collated_key("id_viagem"))
     gold = payments_by_agency(payments).checkpoint(eager=True)
-    silver.release()
 
     for table, df in raw.items():
         store.write(df, table)

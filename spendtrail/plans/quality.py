@@ -132,8 +132,7 @@ def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All integrity and parse checks: violating rows per table and rule, orphans included."""
     silver = layer(spark, folder)
     report = rule_counts(silver)
-    TableStore(spark).write(report, "audit_data_quality")
-    return report
+    return TableStore(spark).write(report, "audit_data_quality")
 
 
 def quarantine_rows(silver: SilverLayer, tables: Iterable[str] = LOAD_TABLES) -> DataFrame:
@@ -143,7 +142,7 @@ def quarantine_rows(silver: SilverLayer, tables: Iterable[str] = LOAD_TABLES) ->
     for table in tables:
         q = silver.quarantine(table, keep_raw=True)
         raw_cols = [F.col(f"`raw:{c}`").alias(c) for c in RAW_COLUMNS[table]]
-        parts.append(q.select("table", "id_viagem", "rules", F.to_json(F.struct(*raw_cols)).alias("raw_row")))
+        parts.append(q.select("table", "id_viagem", "rules", F.to_json(F.struct(*raw_cols), {"ignoreNullFields": "false"}).alias("raw_row")))
     return _union(parts)
 
 

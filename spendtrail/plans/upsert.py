@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.operators.silver import KEY, TRIP_OUTPUT, SilverLayer, silver_trip_rows
+from spendtrail.plans.quality import quarantine_rows
 from spendtrail.plans.gold import GOLD_TABLE, payments_by_agency
 from spendtrail.sinks.tables import TableStore
 from spendtrail.sources.tables import read_raw, read_raw_table
@@ -47,9 +48,12 @@ def change_report(current: DataFrame, delta_raw: DataFrame) -> DataFrame:
 
 def upsert_trips(spark: SparkSession, store: TableStore, delta_raw: DataFrame,
                  table: str = "silver_viagem") -> DataFrame:
-    """Merge ``delta_raw`` into the published silver trip table in place."""
+    """Merge ``delta_raw`` into the published silver trip table in place.
+
+    Delta rows that break a rule or repeat an id go to ``quarantine_delta``."""
     current = store.read(table).withColumn(KEY, collated_key("id_viagem"))
     merged = merge_trips(current, delta_raw).select(*TRIP_OUTPUT).checkpoint(eager=True)
+    store.write(quarantine_rows(SilverLayer({"raw_viagem": delta_raw}), ("raw_viagem",)), "quarantine_delta")
     return store.write(merged, table)
 
 

@@ -55,5 +55,5 @@ def read_export_csv(spark: SparkSession, paths: str | Sequence[str], table: str,
 
 
 def raw_csv_read(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Trip records from plain CSV exports (the trip layout)."""
-    return read_export_csv(spark, paths, "raw_viagem")
+    """Trip records from plain CSV exports (the trip layout), every field as written."""
+    return read_export_csv(spark, paths, "raw_viagem", exact_line_breaks=True)

@@ -25,10 +25,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw table from ``{folder}/{table}.parquet``, columns in export order."""
+def read_raw_table(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
+    """One raw table from ``{folder}/{table}.parquet``, columns in export order;
+    with ``spread`` see ``spread_small_input``."""
     df = spark.read.schema(raw_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    return spread_small_input(df.select(*RAW_COLUMNS[table]))
+    df = df.select(*RAW_COLUMNS[table])
+    return spread_small_input(df) if spread else df
 
 
 class RawTables(Mapping):

@@ -41,18 +41,20 @@ class ZipMemberReader(DataSourceReader):
     def read(self, partition):
         import csv
         import io
+        import sys
         import zipfile
+        import zlib
 
         import pyarrow as pa
 
         archive, member, names = partition.value, self.member, self.columns
         width = len(names)
-        tag = archive.rstrip("/").rsplit("/", 1)[-1]
+        csv.field_size_limit(sys.maxsize)  # a text may be longer than the parser's default limit
 
         def batch(rows):
             arrays = [pa.array([r[i] for r in rows], pa.string()) for i in range(width)]
             if self.tagged:
-                return pa.RecordBatch.from_arrays(arrays + [pa.array([tag] * len(rows), pa.string())],
+                return pa.RecordBatch.from_arrays(arrays + [pa.array([archive] * len(rows), pa.string())],
                                                   names=names + ["_archive"])
             return pa.RecordBatch.from_arrays(arrays, names=names)
 
@@ -86,13 +88,13 @@ class ZipMemberReader(DataSourceReader):
                     raise ValueError(f"archive {archive}: member {member} is missing") from None
                 with zf.open(info) as raw:
                     yield from parse(raw)
-        except (zipfile.BadZipFile, EOFError, OSError, zipfile.LargeZipFile) as err:
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, csv.Error) as err:
             raise ValueError(f"archive {archive}: member {member} cannot be read: {err}") from err
 
 
 class ZipCsvDataSource(DataSource):
     """``format("zipcsv")``: options ``archives`` (JSON list), ``member``, ``table``
-    and ``archive_column`` ("true" adds ``_archive``, the archive's file name)."""
+    and ``archive_column`` ("true" adds ``_archive``, the archive's full path)."""
 
     @classmethod
     def name(cls) -> str:
@@ -131,7 +133,7 @@ def list_archives(spark: SparkSession, location: str, pattern: str = "*.zip") ->
 def read_zip_member(spark: SparkSession, archives: Sequence[str], member: str, table: str,
                     archive_column: bool = False) -> DataFrame:
     """All-text raw table ``table`` from member ``member`` of every archive
-    (with ``archive_column`` also the archive's file name as ``_archive``)."""
+    (with ``archive_column`` also the archive's full path as ``_archive``)."""
     spark.dataSource.register(ZipCsvDataSource)
     return (spark.read.format("zipcsv").option("archives", json.dumps(list(archives)))
             .option("member", member).option("table", table)

@@ -25,7 +25,7 @@ from spendtrail.functions.text import collated_key
 from spendtrail.operators.silver import KEY
 from spendtrail.operators.validate import ROW_OK, typed_rows
 from spendtrail.schemas import PAYMENTS, TRIPS, raw_schema
-from spendtrail.streaming.ledger import ledger_sink
+from spendtrail.streaming.ledger import ledger_sink, read_ledger
 
 EVENT_COLUMNS = [KEY, "kind", "ok", "agency_key", "agency", "cents", "has_value"]
 DELTA_SCHEMA = "agency_key string, agency string, rows long, nonnull long, cents long, trips long"
@@ -46,20 +46,19 @@ def track_trip(key, frames, state):
     old_live = n == 1 and ok
     old_acc = {a: {s: list(v) for s, v in spell.items()} for a, spell in acc.items()}
 
-    batch = pd.concat([f for f in frames if len(f)] or [pd.DataFrame(columns=["kind"])], ignore_index=True)
-    trips = batch[batch["kind"] == "t"]
-    if len(trips):
-        if n == 0 and len(trips) == 1:
-            ok = bool(trips.iloc[0]["ok"])
-        n += len(trips)
     added = {}
-    pays = batch[(batch["kind"] == "p") & batch["ok"].astype(bool)]
-    for row in pays.itertuples(index=False):
-        cell = added.setdefault(row.agency_key, {}).setdefault(row.agency, [0, 0, 0])
-        cell[0] += 1
-        if bool(row.has_value):
-            cell[1] += 1
-            cell[2] += int(row.cents)
+    for frame in frames:  # one at a time: a frequent id can have many rows
+        trips = frame[frame["kind"] == "t"]
+        if len(trips):
+            ok = n == 0 and len(trips) == 1 and bool(trips.iloc[0]["ok"])
+            n += len(trips)
+        pays = frame[(frame["kind"] == "p") & frame["ok"].astype(bool)]
+        pays = pays.assign(cents=pays["cents"].where(pays["has_value"].astype(bool), 0).astype("int64"), one=1)
+        sums = pays.groupby(["agency_key", "agency"])[["one", "has_value", "cents"]].sum()
+        for (a, s), *v in sums.itertuples():
+            cell = added.setdefault(a, {}).setdefault(s, [0, 0, 0])
+            for i in range(3):
+                cell[i] += int(v[i])
     for a, spell in added.items():
         for s, v in spell.items():
             cur = acc.setdefault(a, {}).setdefault(s, [0, 0, 0])
@@ -133,7 +132,7 @@ def start_streaming_gold(spark: SparkSession, trips_landing: str, payments_landi
 
 def gold_from_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """Current payer aggregate (gold columns and rules) from the ledger."""
-    entries = spark.read.parquet(ledger)
+    entries = read_ledger(spark, ledger, DELTA_SCHEMA)
     spellings = (entries.filter(F.col("agency").isNotNull()).groupBy("agency_key", "agency")
                  .agg(F.sum("rows").alias("n")).filter(F.col("n") > 0)
                  .groupBy("agency_key").agg(F.min("agency").alias("orgao_pagador")))

@@ -25,7 +25,7 @@ from spendtrail.functions.text import collated_key
 from spendtrail.operators.silver import KEY
 from spendtrail.operators.validate import ROW_OK, typed_rows
 from spendtrail.schemas import LEGS, raw_schema
-from spendtrail.streaming.ledger import ledger_sink
+from spendtrail.streaming.ledger import ledger_sink, read_ledger
 
 DELTA_SCHEMA = "uf_key string, uf string, delta long"
 PAIR_STATE = "n long, ok boolean, uf_key string, uf string"
@@ -89,7 +89,7 @@ def start_leg_counts(spark: SparkSession, landing: str, trip_keys: DataFrame, le
 
 def leg_counts(spark: SparkSession, ledger: str) -> DataFrame:
     """Current legs per destination state from the ledger."""
-    per_spelling = (spark.read.parquet(ledger).groupBy("uf_key", "uf")
+    per_spelling = (read_ledger(spark, ledger, DELTA_SCHEMA).groupBy("uf_key", "uf")
                     .agg(F.sum("delta").alias("n")).filter(F.col("n") > 0))
     return (per_spelling.groupBy("uf_key").agg(F.min("uf").alias("destino_uf"),
                                                F.sum("n").cast("long").alias("qtd_trechos"))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendtrail.operators.silver import KEY, sorted_rules
 from spendtrail.operators.validate import ROW_OK, rule_flag, rules_of, typed_rows
 from spendtrail.schemas import LOAD_TABLES, SPECS, raw_schema
-from spendtrail.streaming.ledger import ledger_sink
+from spendtrail.streaming.ledger import ledger_sink, read_ledger
 
 DELTA_SCHEMA = "table string, rule string, delta long"
 STATE_SCHEMA = "summary string"
@@ -121,5 +121,5 @@ def start_quality_monitor(spark: SparkSession, landing: str, ledger: str, checkp
 
 def quality_counts(spark: SparkSession, ledger: str) -> DataFrame:
     """Current violation rows per (table, rule)."""
-    return (spark.read.parquet(ledger).groupBy("table", "rule").agg(F.sum("delta").cast("long").alias("rows"))
+    return (read_ledger(spark, ledger, DELTA_SCHEMA).groupBy("table", "rule").agg(F.sum("delta").cast("long").alias("rows"))
             .filter(F.col("rows") > 0))

@@ -50,7 +50,6 @@ def test_published_layer_is_clean(spark, data_root, tmp_path):
     assert store.read("silver_trecho").count() == 0
     silver = shared_layer(spark, str(data_root / "sf0.001"))
     load_silver(silver, store)
-    silver.release()
     assert check_published_silver(store).count() == 0
 
 

@@ -52,7 +52,7 @@ def folder(spark, tmp_path_factory):
 
 
 def test_silver_trips(spark, folder):
-    rows = {r.id_viagem: r for r in trips.silver_trips(spark, folder).collect()}
+    rows = {r.id_viagem: r for r in load.silver_trips(spark, folder).collect()}
     assert sorted(rows) == ["001", "002", "003", "004", "005", "006"]
     assert [rows[i].valor_total for i in sorted(rows)] == [
         Decimal(v) for v in ("2000.00", "500.00", "4600.25", "0.00", "-150.00", "1.01")]

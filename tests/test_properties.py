@@ -50,7 +50,6 @@ def test_date_round_trip(spark, values):
 def test_load_law_on_dirty_sample(spark, data_root):
     silver = shared_layer(spark, str(data_root / "odd"))
     report = load_counts(silver, stage_silver(silver)).collect()
-    silver.release()
     for r in report:
         assert r.raw_rows == r.orphans + r.quarantined + r.written
 

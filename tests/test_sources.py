@@ -122,3 +122,26 @@ def test_quoting_cases_identical_in_csv_and_zip(spark, tmp_path):
     exact = [list(r) for r in read_export_csv(spark, str(tmp_path / "q.csv"), "raw_pagamento",
                                               exact_line_breaks=True).collect()]
     assert exact == rows
+
+
+def test_archives_of_one_name_and_long_fields_all_load(spark, tmp_path):
+    from spendtrail.plans.ingest import ingest_incremental, raw_table
+    from spendtrail.schemas import LOAD_TABLES, member_name
+    from spendtrail.sinks.tables import TableStore
+    archives = []
+    for i, folder in enumerate(("north", "south")):  # two made-up exports with the same file name
+        (tmp_path / folder).mkdir()
+        archives.append(str(tmp_path / folder / "export.zip"))
+        with zipfile.ZipFile(archives[-1], "w") as zf:
+            for table in LOAD_TABLES:
+                width = len(RAW_COLUMNS[table])
+                row = [f"{i}", "x" * 200_000, *["\r\n"] * (width - 2)]
+                text = ";".join(["h"] * width) + "\r\n" + ";".join(f'"{v}"' for v in row) + "\r\n"
+                zf.writestr(member_name(table, 2025), text.encode("iso-8859-1"))
+    store = TableStore(spark, str(tmp_path / "store"), "same_names")
+    ingest_incremental(spark, archives, store, batch=1, max_batches=1)
+    ingest_incremental(spark, archives, store, batch=1)
+    ingest_incremental(spark, archives, store)
+    for table in LOAD_TABLES:
+        rows = sorted(list(r) for r in raw_table(store, table).collect())
+        assert [r[0] for r in rows] == ["0", "1"] and all(len(r[1]) == 200_000 and r[2] == "\r\n" for r in rows)
