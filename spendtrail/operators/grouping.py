@@ -12,10 +12,14 @@ sorts the whole input on the map side.  ``grouped`` avoids that with two levels:
 2. merge the (small) per-spelling partials by collated key, taking the minimum
    spelling as the label.
 
-Distinct counts and sketches cannot be merged across spellings, so they run as
-a separate aggregation over the collated key (Spark spreads a distinct count on
-(key, value) first; sketches combine map-side) and are joined to the small
-grouped result.
+A distinct count adds its column to the first level, which then has a row per
+spelling and distinct value, and counts the values in the second; the input is
+scanned once.  Sketches, and distinct counts beyond the first, cannot be merged
+that way: they run as a separate aggregation over the collated key and are
+joined to the small grouped result.
+
+With several labels, the first level is checkpointed: each label's smallest
+spelling and the totals are all derived from it.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.stats import exact_mean
 from spendtrail.functions.text import as_col, collated_key, text_or_empty
+from spendtrail.session import checkpoint_dir
 
 
 @dataclass
@@ -40,6 +45,7 @@ class Measure:
     merge: list[Column] = field(default_factory=list)
     finish: Column | None = None
     direct: Column | None = None
+    distinct: Column | None = None
 
 
 def _p(name: str, tag: str) -> str:
@@ -98,7 +104,7 @@ def maximum(name: str, c: str | Column) -> Measure:
 
 def distinct_count(name: str, c: str | Column) -> Measure:
     """Exact number of distinct values (give a collated key to count collated)."""
-    return Measure(name, direct=F.count_distinct(as_col(c)),
+    return Measure(name, direct=F.count_distinct(as_col(c)), distinct=as_col(c),
                    finish=F.coalesce(F.col(_p(name, "d")), F.lit(0)).alias(name))
 
 
@@ -138,34 +144,44 @@ def grouped(
     inputs += [as_col(c).alias(k) for (_, c), k in zip(keys, kk)]
 
     plain = [m for m in measures if m.direct is None]
-    distinct = [m for m in measures if m.direct is not None]
+    counted = next((m for m in measures if m.distinct is not None), None)
+    separate = [m for m in measures if m.direct is not None and m is not counted]
+    dk = ["__d"] if counted else []
+    if counted:
+        inputs.append(counted.distinct.alias("__d"))
     needed = [F.col(c) for c in df.columns]
     base = df.select(*inputs, *needed)
     group_cols = gk + kk
 
-    per_spelling = base.groupBy(*group_cols, *lk).agg(
+    per_spelling = base.groupBy(*group_cols, *lk, *dk).agg(
         *[p for m in plain for p in m.partial], F.count(F.lit(1)).alias("__rows"))
+    merges = [p for m in plain for p in m.merge]
+    if counted:
+        merges.append(F.count_distinct("__d").alias(_p(counted.name, "d")))
+    if len(labels) > 1:
+        checkpoint_dir(df.sparkSession)
+        per_spelling = per_spelling.checkpoint(eager=True)
     if len(labels) == 1 and not keys:
         merged = per_spelling.groupBy(*group_cols).agg(
-            F.min(lk[0]).alias(lk[0]), *[p for m in plain for p in m.merge])
+            F.min(lk[0]).alias(lk[0]), *merges)
     elif labels:
         # Each label column is a group of its own: its label is the smallest
         # spelling over the whole input, the same on every row it appears in.
         merged = per_spelling.groupBy(*group_cols).agg(
-            F.count(F.lit(1)).alias("__spellings"), *[p for m in plain for p in m.merge])
+            F.count(F.lit(1)).alias("__spellings"), *merges)
         for g, lab in zip(gk, lk):
             names = per_spelling.groupBy(g).agg(F.min(lab).alias(lab))
             merged = merged.join(names, g, "left")
     else:
-        merged = per_spelling.groupBy(*group_cols).agg(*[p for m in plain for p in m.merge])
+        merged = per_spelling.groupBy(*group_cols).agg(*merges)
 
-    if distinct:
+    if separate:
         counts = base.groupBy(*group_cols).agg(
-            *[m.direct.alias(_p(m.name, "d")) for m in distinct])
+            *[m.direct.alias(_p(m.name, "d")) for m in separate])
         cond = reduce(lambda a, b: a & b,
                       [merged[c].eqNullSafe(counts[c]) for c in group_cols]) if group_cols else F.lit(True)
         merged = merged.join(counts, cond, "left").select(
-            *[merged[c] for c in merged.columns], *[counts[_p(m.name, "d")] for m in distinct])
+            *[merged[c] for c in merged.columns], *[counts[_p(m.name, "d")] for m in separate])
 
     outputs: list[Column] = [F.col(lab).alias(name) for (name, _), lab in zip(labels, lk)]
     outputs += [F.col(k).alias(name) for (name, _), k in zip(keys, kk)]

@@ -116,7 +116,7 @@ def silver_load_strict(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([], "table string, rule string, rows bigint")
 
 
-def load_table(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+def _load_table(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
     """Build and publish the silver table of one raw table.
 
     Writes the table, its quarantined rows with the rules they break
@@ -133,22 +133,22 @@ def load_table(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Silver trips: typed, validated, with total cost and duration."""
-    return load_table(spark, folder, "raw_viagem")
+    return _load_table(spark, folder, "raw_viagem")
 
 
 def silver_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Silver tickets: orphans dropped, fare, fee and issue date parsed, keyed 1..n."""
-    return load_table(spark, folder, "raw_passagem")
+    return _load_table(spark, folder, "raw_passagem")
 
 
 def silver_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Silver payments: orphans dropped, amount parsed, keyed 1..n."""
-    return load_table(spark, folder, "raw_pagamento")
+    return _load_table(spark, folder, "raw_pagamento")
 
 
 def silver_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Silver legs: orphans dropped, leg number, dates and per diems parsed, keyed 1..n."""
-    return load_table(spark, folder, "raw_trecho")
+    return _load_table(spark, folder, "raw_trecho")
 
 
 def create_layers(spark: SparkSession, store: TableStore, reset: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import write_raw
-from spendtrail.plans import gold, load, questions, trips
+from spendtrail.plans import gold, load, payments, questions, trips
 
 # Made-up travel records for the test.
 TRIPS = (["identificador_do_processo_de_viagem", "nome_do_orgao_superior", "periodo_data_de_inicio",
@@ -105,3 +105,46 @@ def test_rerun_gives_identical_keys(spark, folder):
     first = sorted(tuple(r) for r in load.silver_legs(spark, folder).collect())
     again = sorted(tuple(r) for r in load.silver_legs(spark, folder).collect())
     assert first == again
+
+
+def test_silver_queries_publish_quarantine_and_counts(spark, folder):
+    from spendtrail.sinks.tables import TableStore
+    first = sorted(tuple(r) for r in load.silver_tickets(spark, folder).collect())
+    assert sorted(tuple(r) for r in load.silver_tickets(spark, folder).collect()) == first
+    store = TableStore(spark)
+    assert sorted(tuple(r) for r in store.read("silver_passagem").collect()) == first
+    assert [tuple(r) for r in store.read("audit_load_silver_passagem").collect()] == [("silver_passagem", 3, 1, 0, 2)]
+    assert store.read("quarantine_silver_passagem").count() == 0
+
+
+def test_fresh_layers(spark, folder):
+    rows = load.fresh_layers(spark, folder).collect()
+    assert {r.linhas for r in rows} == {0} and len({r.tabela for r in rows}) == 8
+    assert [(r.posicao, r.coluna, r.tipo) for r in sorted(rows) if r.tabela == "silver_pagamento"] == [
+        (1, "id_pagamento", "bigint"), (2, "id_viagem", "string"), (3, "num_proposta", "string"), (4, "nome_orgao_pagador", "string"),
+        (5, "nome_ug_pagadora", "string"), (6, "tipo_pagamento", "string"), (7, "valor", "decimal(10,2)")]
+    assert sorted(load.fresh_layers(spark, folder).collect()) == sorted(rows)
+
+
+def test_payer_concentration(spark, folder):
+    rows = {r.orgao_superior: tuple(r)[1:] for r in payments.payer_concentration_by_agency(spark, folder).collect()}
+    assert rows == {
+        "Órgão Alfa": (Decimal("2534.50"), Decimal("2534.50"), "FUNDO UNICO ", Decimal("2534.50"), 1.0),
+        "Órgão Beta": (Decimal("2300.00"), Decimal("2300.00"), "Agência Sul", Decimal("2300.00"), 1.0),
+        "Órgão Gama": (Decimal("0.00"), Decimal("0.00"), "Caixa Norte", Decimal("0.00"), None)}
+
+
+def test_payment_lag(spark, folder):
+    # Made-up bank orders; trip 001 ends on 5 March, trip 003 on 3 March, trip 999 does not exist.
+    orders = [("001", "Fundo Único", "DIÁRIAS", "04/03/2025"), ("001 ", "FUNDO UNICO", "diarias", "15/03/2025"), ("003", "Fundo Único", "DIÁRIAS", "03/03/2025"),
+              ("001", None, "PASSAGEM", "5/3/2025"), ("001", "Fundo Único", "DIÁRIAS", "31/02/2025"), ("999", "Fundo Único", "DIÁRIAS", "04/03/2025")]
+    spark.createDataFrame(orders, "identificador_do_processo_de_viagem string, nome_do_orgao_pagador string, tipo_de_pagamento string, data_do_pagamento string") \
+        .write.mode("overwrite").parquet(f"{folder}/ordem_bancaria.parquet")
+    assert sorted(tuple(r) for r in payments.payment_lag_by_agency(spark, folder).collect()) == [
+        ("", "PASSAGEM", 1, 0.0, 0, 0), ("FUNDO UNICO", "DIÁRIAS", 3, 3.0, 10, 10)]
+
+
+def test_per_diem_rate(spark, folder):
+    # Trip 001: 1234.50 over 4.00 + 0.50 days; trip 002: 500.00 over 0.50; trip 003: 2300.00 over 1.00.
+    rows = {r.destino_uf: (r.numero_diarias, round(r.valor_pago, 4), round(r.valor_por_diaria, 4)) for r in payments.per_diem_rate_by_state(spark, folder).collect()}
+    assert rows == {"Distrito Federal": (Decimal("4.00"), 1097.3333, 274.3333), "SAO PAULO": (Decimal("2.00"), 2937.1667, 1468.5833)}

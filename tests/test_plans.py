@@ -13,7 +13,8 @@ PYTHON_BY_DESIGN = {"approx_top_destination_cities"}
 # Queries that publish tables or stage data run jobs while they are built; their
 # returned frames read stored results, so their plans say little.
 WRITES = {"gold_payments_by_agency", "gold_view", "silver_build", "silver_load_strict", "data_quality_summary",
-          "quarantined_rows", "silver_trips_upsert", "gold_after_upsert"}
+          "quarantined_rows", "silver_trips_upsert", "gold_after_upsert", "silver_trips", "silver_tickets",
+          "silver_payments", "silver_legs", "fresh_layers"}
 
 
 def reports():
