@@ -42,9 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="folder where tables are published")
     run.add_argument("--database", default="viagens")
     run.add_argument("--year", type=int, default=2025)
-    rep = sub.add_parser("report", help="run one report over raw tables stored as Parquet")
+    rep = sub.add_parser("report", help="run one report over raw tables stored as Parquet, or over published tables")
     rep.add_argument("name")
-    rep.add_argument("--folder", required=True, help="folder holding {table}.parquet")
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="folder holding {table}.parquet, to be validated by the report")
+    source.add_argument("--root", help="folder where a run has published its tables")
+    rep.add_argument("--database", default="viagens")
     rep.add_argument("--out", help="write the result as Parquet here instead of printing it")
     sub.add_parser("list", help="list the reports")
     args = parser.parse_args(argv)
@@ -61,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
         store = TableStore(spark, root=args.root, database=args.database)
         run_pipeline(spark, list_archives(spark, args.archives), store, year=args.year).show(truncate=False)
     else:
-        df = report(args.name)(spark, args.folder)
+        from spendtrail.sinks.tables import TableStore
+        df = report(args.name)(spark, args.folder or TableStore(spark, root=args.root, database=args.database))
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

@@ -9,6 +9,7 @@ import pytest
 from spendtrail.plans.pipeline import run_pipeline
 from spendtrail.schemas import LOAD_TABLES, RAW_COLUMNS, member_name
 from spendtrail.sinks.tables import TableStore
+from conftest import write_raw
 from test_golden import LEGS, PAYMENTS, TICKETS, TRIPS
 
 TABLES = {"raw_viagem": TRIPS, "raw_pagamento": PAYMENTS, "raw_trecho": LEGS, "raw_passagem": TICKETS}
@@ -40,6 +41,15 @@ def test_rerun_identical_and_failure_publishes_nothing(spark, tmp_path):
     assert first == second
     assert sorted(tuple(r) for r in store.read("silver_trecho").collect()) == legs_first
 
+    # Reports over the published tables equal those over the raw ones, without reading raw rows.
+    from spendtrail.plans import gold, legs, payments, questions
+    folder = write_raw(spark, tmp_path / "raw", TABLES)
+    for report in (questions.top_agencies_by_cost, gold.top_paying_agency, questions.legs_by_destination_state,
+                   legs.leg_continuity_gaps, payments.payments_with_trips):
+        published = report(spark, store)
+        assert sorted(map(tuple, published.collect())) == sorted(map(tuple, report(spark, folder).collect()))
+        assert "raw_" not in "".join(published.inputFiles())
+
     broken = archive(tmp_path / "broken.zip", skip="raw_trecho")
     with pytest.raises(Exception, match="broken.zip: member 2025_Trecho.csv is missing"):
         run_pipeline(spark, [good, broken], store)
