@@ -47,15 +47,18 @@ def _unpivot(one_row: DataFrame, entries: list[tuple[dict, str]], value_names: l
 
 # ---- per-column checks ----------------------------------------------------------
 
-def column_violations(silver: SilverLayer, tables: Iterable[str]) -> DataFrame:
+def column_violations(silver: SilverLayer, tables: Iterable[str], rule: str | None = None) -> DataFrame:
     """Rows per (table, rule, raw column) in the load's scope, with the declared
-    width and the longest value for width checks.
+    width and the longest value for width checks.  With ``rule`` only its checks
+    are evaluated, and only their columns read.
 
     Columns: table, rule, column, width, rows, max_length.
     """
     parts = []
     for table in tables:
-        checks = column_checks(SPECS[table])
+        checks = [c for c in column_checks(SPECS[table]) if rule in (None, c.rule)]
+        if not checks:
+            continue
         scoped = silver.checked(table, keep_raw=True)
         aggs: list[Column] = []
         entries = []
@@ -73,7 +76,7 @@ def column_violations(silver: SilverLayer, tables: Iterable[str]) -> DataFrame:
 
 def _column_report(spark: SparkSession, folder: str, rule: str, tables=LOAD_TABLES) -> DataFrame:
     silver = layer(spark, folder, *tables)
-    return column_violations(silver, tables).filter((F.col("rule") == rule) & (F.col("rows") > 0))
+    return column_violations(silver, tables, rule).filter(F.col("rows") > 0)
 
 
 def negative_amounts(spark: SparkSession, folder: str) -> DataFrame:

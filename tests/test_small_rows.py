@@ -40,6 +40,12 @@ def test_report(spark, folder, report, expected):
     assert sorted(r for r in found if r[-1] != 0) == expected
 
 
+def test_one_rule_reads_only_its_columns(spark, folder):
+    plan = quality.negative_amounts(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    read = [line for line in plan.splitlines() if "raw_passagem" in line]
+    assert read and not any("data_da_emissao_compra" in line or "cidade_origem_ida" in line for line in read)
+
+
 def test_repeated_rows(spark, folder):
     found = {tuple(r) for r in quality.exact_duplicate_raw_rows(spark, folder).collect()}
     assert ("raw_pagamento", 6, 5, 1, 1) in found and ("raw_viagem", 4, 4, 0, 0) in found
