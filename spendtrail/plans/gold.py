@@ -77,8 +77,9 @@ def gold_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish silver trips and payments, then read the payer view defined over them."""
     silver = layer(spark, folder, "raw_pagamento")
     store = TableStore(spark)
-    store.write(silver.table("silver_viagem"), "silver_viagem")
-    store.write(silver.table("silver_pagamento"), "silver_pagamento")
+    with store.release() as write:
+        write(silver.table("silver_viagem"), "silver_viagem")
+        write(silver.table("silver_pagamento"), "silver_pagamento")
     return define_gold_view(store)
 
 

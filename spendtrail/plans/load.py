@@ -1,9 +1,7 @@
 """The transform stage: raw tables to published silver tables.
 
-All four silver tables (and the quarantine) are computed and staged first,
-checkpointed to the shared checkpoint folder, so every check has run before any
-published table is overwritten.  The four overwrites that follow are separate
-writes, not one transaction.
+The four silver tables, the quarantine and the load report are published in one
+release: all of them change together, or none does.
 
 Two modes:
 
@@ -15,7 +13,7 @@ Two modes:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from spendtrail.operators.validate import ROW_OK
 from spendtrail.plans.common import layer
 from spendtrail.plans.quality import quarantine_rows, rule_counts
 from spendtrail.schemas import LOAD_TABLES, SPECS
+from spendtrail.session import warehouse_path
 from spendtrail.sinks.tables import TableStore
 
 SILVER_TABLES = {t: SPECS[t].table for t in LOAD_TABLES}
@@ -38,15 +37,11 @@ class SilverLoadError(RuntimeError):
         self.violations = violations
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def load_counts(silver: SilverLayer, staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per staged silver table: raw rows, orphans dropped, rows quarantined, rows written."""
+def load_counts(silver: SilverLayer, written: Mapping[str, DataFrame]) -> DataFrame:
+    """Per written silver table: raw rows, orphans dropped, rows quarantined, rows written."""
     parts = []
     for raw_table, name in SILVER_TABLES.items():
-        if name not in staged:
+        if name not in written:
             continue
         if raw_table == "raw_viagem":
             checked = silver.trips_checked()
@@ -57,42 +52,33 @@ def load_counts(silver: SilverLayer, staged: Mapping[str, DataFrame]) -> DataFra
             checked = checked.withColumn(ROW_OK, F.col(ROW_OK) | F.col(ORPHAN))
         counts = checked.agg(F.count(F.lit(1)).alias("raw_rows"), orphan.cast("long").alias("orphans"),
                              F.count(F.when(~F.col(ROW_OK), F.lit(1))).alias("quarantined"))
-        written = staged[name].count()
         parts.append(counts.select(F.lit(name).alias("table"), "raw_rows", "orphans", "quarantined",
-                                   F.lit(written).cast("long").alias("written")))
+                                   F.lit(written[name].count()).cast("long").alias("written")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def stage_silver(silver: SilverLayer) -> dict[str, DataFrame]:
-    """Compute and stage the four silver tables.  Keyed tables are checkpointed by
-    their key assignment, the trip table here."""
-    return {name: _checkpoint(silver.table(name)) if raw == "raw_viagem" else silver.table(name)
-            for raw, name in SILVER_TABLES.items()}
-
-
-def publish(store: TableStore, staged: Mapping[str, DataFrame]) -> None:
-    for name, df in staged.items():
-        store.write(df, name)
+def write_silver(silver: SilverLayer, write: Callable[[DataFrame, str], DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write the silver tables, the quarantine and the load report to a release;
+    returns the stored tables and report."""
+    written = {name: write(silver.table(name), name) for name in SILVER_TABLES.values()}
+    write(quarantine_rows(silver), "quarantine")
+    return written, write(load_counts(silver, written), "audit_silver_load")
 
 
 def load_silver(silver: SilverLayer, store: TableStore, mode: str = "quarantine") -> DataFrame:
     """Validate and publish the silver layer; returns the per-table load report."""
     if mode == "strict":
-        violations = _checkpoint(rule_counts(silver, orphans=False))
+        violations = rule_counts(silver, orphans=False).checkpoint(eager=True)
         found = violations.agg(F.sum("rows")).first()[0]
         if found:
             raise SilverLoadError(violations, f"{found} rule violations")
     elif mode != "quarantine":
         raise ValueError(f"unknown load mode {mode!r}")
-    staged = stage_silver(silver)
-    # Quarantine and report derive from the checked frames, which every check
-    # has already run over, so they are written directly.
-    store.write(quarantine_rows(silver), "quarantine")
-    publish(store, staged)
-    return store.write(load_counts(silver, staged), "audit_silver_load")
+    with store.release() as write:
+        return write_silver(silver, write)[1]
 
 
 def shared_layer(spark: SparkSession, folder: str) -> SilverLayer:
@@ -124,11 +110,11 @@ def _load_table(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
     (``audit_load_<table>``); returns the stored table."""
     name, store = SILVER_TABLES[raw_table], TableStore(spark)
     silver = SilverLayer(layer(spark, folder, raw_table).raw, reuse=True)
-    table = silver.table(name)
-    staged = {name: _checkpoint(table) if raw_table == "raw_viagem" else table}
-    store.write(quarantine_rows(silver, (raw_table,)), f"quarantine_{name}")
-    store.write(load_counts(silver, staged), f"audit_load_{name}")
-    return store.write(staged[name], name)
+    with store.release() as write:
+        table = write(silver.table(name), name)
+        write(quarantine_rows(silver, (raw_table,)), f"quarantine_{name}")
+        write(load_counts(silver, {name: table}), f"audit_load_{name}")
+        return table
 
 
 def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,23 +153,23 @@ def create_layers(spark: SparkSession, store: TableStore, reset: bool = False) -
         if raw != "raw_viagem":
             spec = SPECS[raw]
             layouts[name] = layouts[name].select(F.lit(None).cast("bigint").alias(spec.surrogate_key), *spec.names)
-    for name, df in layouts.items():
-        if reset or not store.has_files(name):
-            store.write(df.limit(0), name)
-        else:
-            store.register(name)
+    with store.release() as write:
+        for name, df in layouts.items():
+            if reset or not store.has(name):
+                write(df.limit(0), name)
     return spark.sql(f"SHOW TABLES IN `{store.database}`")
 
 
-def fresh_layers(spark: SparkSession, folder: str, database: str = "viagens_setup") -> DataFrame:
-    """Set up ``database`` afresh and describe it.
+def fresh_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up the database ``viagens_setup``, which is this job's own, afresh and describe it.
 
     The database and all its tables are dropped, then the raw tables (columns as
     in ``folder``) and the silver tables are created, empty and typed.  Returns
     one row per table and column, as the catalog has them, with the table's
     number of rows."""
+    database = "viagens_setup"
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
-    store = TableStore(spark, database=database)
+    store = TableStore(spark, warehouse_path(spark, "viagens_setup_tables"), database)  # dropping the database leaves these files
     create_layers(spark, store, reset=True)
     rows = []
     for table in [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]:

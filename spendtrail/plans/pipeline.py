@@ -1,10 +1,10 @@
 """The whole run as one job: archives -> raw -> silver -> gold table and view.
 
-Every stage is computed and staged (checkpointed) first: raw tables from the
-archives, the four silver tables with their quarantine and load report, and the
-gold aggregate.  Only when all of them exist is anything published, so a failure
-in any stage leaves the previously published tables unchanged.  A rerun on the
-same archives publishes identical tables, surrogate keys included.
+Raw tables from the archives, the four silver tables with their quarantine and
+load report, and the gold aggregate make up one release, each read back as the
+next one's input.  A failure in any stage leaves the previously published tables
+unchanged.  A rerun on the same archives publishes identical tables, surrogate
+keys included.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.functions.text import collated_key
 from spendtrail.operators.silver import KEY, SilverLayer
 from spendtrail.plans.gold import GOLD_TABLE, define_gold_view, payments_by_agency
-from spendtrail.plans.ingest import row_count_table, stage_raw
-from spendtrail.plans.load import load_counts, publish, stage_silver
-from spendtrail.plans.quality import quarantine_rows
+from spendtrail.plans.ingest import write_raw
+from spendtrail.plans.load import write_silver
 from spendtrail.schemas import EXPORT_YEAR
 from spendtrail.sinks.tables import TableStore
 
@@ -26,20 +25,10 @@ from spendtrail.sinks.tables import TableStore
 def run_pipeline(spark: SparkSession, archives: Sequence[str], store: TableStore,
                  year: int = EXPORT_YEAR) -> DataFrame:
     """Load the archives end to end and return the published gold table."""
-    raw, counts = stage_raw(spark, archives, year)
-    silver = SilverLayer(raw, reuse=True)
-    staged = stage_silver(silver)
-    quarantine = quarantine_rows(silver).checkpoint(eager=True)
-    report = load_counts(silver, staged).checkpoint(eager=True)
-    payments = staged["silver_pagamento"].withColumn(KEY, collated_key("id_viagem"))
-    gold = payments_by_agency(payments).checkpoint(eager=True)
-
-    for table, df in raw.items():
-        store.write(df, table)
-    store.write(row_count_table(spark, counts), "audit_raw_load")
-    store.write(quarantine, "quarantine")
-    publish(store, staged)
-    store.write(report, "audit_silver_load")
-    store.write(gold, GOLD_TABLE)
+    with store.release() as write:
+        raw, _ = write_raw(spark, archives, write, year)
+        silver, _ = write_silver(SilverLayer(raw, reuse=True), write)
+        payments = silver["silver_pagamento"].withColumn(KEY, collated_key("id_viagem"))
+        gold = write(payments_by_agency(payments), GOLD_TABLE)
     define_gold_view(store)
-    return store.read(GOLD_TABLE)
+    return gold

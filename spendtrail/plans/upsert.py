@@ -52,9 +52,9 @@ def upsert_trips(spark: SparkSession, store: TableStore, delta_raw: DataFrame,
 
     Delta rows that break a rule or repeat an id go to ``quarantine_delta``."""
     current = store.read(table).withColumn(KEY, collated_key("id_viagem"))
-    merged = merge_trips(current, delta_raw).select(*TRIP_OUTPUT).checkpoint(eager=True)
-    store.write(quarantine_rows(SilverLayer({"raw_viagem": delta_raw}), ("raw_viagem",)), "quarantine_delta")
-    return store.write(merged, table)
+    with store.release() as write:
+        write(quarantine_rows(SilverLayer({"raw_viagem": delta_raw}), ("raw_viagem",)), "quarantine_delta")
+        return write(merge_trips(current, delta_raw).select(*TRIP_OUTPUT), table)
 
 
 def _published_start(spark: SparkSession, folder: str, store: TableStore) -> None:

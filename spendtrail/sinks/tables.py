@@ -1,80 +1,108 @@
-"""A folder of Parquet tables registered in the session catalog.
-
-Tables are written by full overwrite to ``{root}/{name}`` and registered as
-external tables of one catalog database, so they can be queried by name and
-views can be defined over them.  The root defaults to a folder of the session's
-warehouse; pass a shared path to publish elsewhere.
+"""Tables published in releases, as Parquet folders and catalog tables.
+
+A release is a new folder, ``{root}/{id}/{table}``.  Its tables are written
+first; then one small file under ``{root}/releases`` says where they are, and
+from then on they are read from there, all of them or none.  Nothing that was
+published before is overwritten or deleted, so readers are never disturbed and a
+release that fails midway changes nothing.  Old releases can be removed once no
+table is read from them.
+
+Tables are also registered as external tables of one catalog database, so they
+can be queried by name and views can be defined over them.  The root defaults to
+a folder of the session's warehouse; pass a shared path to publish elsewhere.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendtrail.session import warehouse_path
+from spendtrail.session import path_exists, warehouse_path
 
+RELEASE_SCHEMA = "name string, folder string, appended boolean, released timestamp"
 
-class TableStore:
-    # Catalog entries this process created: (database, table) -> location.
-    _registered: dict[tuple[str, str], str] = {}
 
+class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None, database: str = "viagens"):
         self.spark = spark
         self.database = database
         self.root = (root or warehouse_path(spark, f"{database}.db")).rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
-
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-        """Write ``df`` as table ``name`` (overwrite or append) and return the stored table."""
-        df.write.mode(mode).parquet(self.path(name))
-        return self.register(name)
+    # ---- writing -------------------------------------------------------------
+    @contextmanager
+    def release(self, append: bool = False) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+        """Publish several tables together.
+
+        Gives a function ``write(df, name)`` that stores a table and returns it
+        as stored.  The tables replace those published before (with ``append``,
+        add to them) when the block ends, and not at all if it fails."""
+        release, written = uuid.uuid4().hex, {}
+
+        def write(df: DataFrame, name: str) -> DataFrame:
+            folder = f"{self.root}/{release}/{name}"
+            df.write.parquet(folder)
+            written[name] = folder
+            return self.spark.read.schema(df.schema).parquet(folder)
+
+        yield write
+        if not written:
+            return
+        entries = self.spark.createDataFrame([(*item, append) for item in written.items()], "name string, folder string, appended boolean")
+        entries.coalesce(1).withColumn("released", F.current_timestamp()).write.parquet(f"{self.root}/releases/{release}")
+        self.__dict__.pop("_folders", None)
+        for name, folder in written.items():
+            self._register(name, None if append else folder)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Publish one table and return it as stored."""
+        with self.release() as write:
+            return write(df, name)
+
+    def stream_path(self, name: str) -> str:
+        """The folder of a table that a stream writes by itself."""
+        return f"{self.root}/{name}"
 
-    def register(self, name: str) -> DataFrame:
-        """Make the folder of ``name`` a catalog table (re-reading its files)."""
+    def _register(self, name: str, folder: str | None) -> None:
+        """Point the catalog at a table's folder; a table of several has no entry."""
         q = self.qualified(name)
-        entry = (self.database, name)
-        known = self._registered.get(entry) == self.path(name) and self.exists(name)
-        if not known and self.exists(name):
-            self.spark.sql(f"REFRESH TABLE {q}")
-            location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").filter("col_name = 'Location'").first()
-            if location is None or location.data_type.rstrip("/") != self._qualified_path(name):
-                self.spark.sql(f"DROP TABLE {q}")  # external table: drops the entry, not the files
-        if not self.exists(name):
-            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{self.path(name)}'")
-        self._registered[entry] = self.path(name)
-        self.spark.sql(f"REFRESH TABLE {q}")
-        return self.spark.table(q)
-
-    def _qualified_path(self, name: str) -> str:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return str(fs.makeQualified(path).toString()).rstrip("/")
-
-    def read(self, name: str) -> DataFrame:
-        return self.register(name)
-
-    def has_files(self, name: str) -> bool:
-        """Whether the table's folder exists (also for tables of earlier sessions)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
-
-    def read_files(self, name: str) -> DataFrame:
-        """The table's files as they are now (partition folders discovered)."""
-        return self.spark.read.parquet(self.path(name))
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            if self.spark.catalog.getTable(f"{self.database}.{name}").tableType != "EXTERNAL":
+                raise ValueError(f"{q} is not a table of this store; choose another database")
+            self.spark.sql(f"DROP TABLE {q}")  # the entry, not the files
+        if folder:
+            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{folder}'")
 
     def create_view(self, name: str, sql: str) -> DataFrame:
         """A catalog view (stores the query, not rows)."""
         q = self.qualified(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {q} AS {sql}")
         return self.spark.table(q)
+
+    # ---- reading -------------------------------------------------------------
+    @cached_property
+    def _folders(self) -> dict[str, list[str]]:
+        """Each published table's folders, as of the first read or this store's last release."""
+        log, folders = f"{self.root}/releases", {}
+        if path_exists(self.spark, log):
+            entries = self.spark.read.schema(RELEASE_SCHEMA).option("recursiveFileLookup", "true").parquet(log)
+            for entry in entries.orderBy("released").collect():
+                if not entry.appended:
+                    folders[entry.name] = []
+                folders.setdefault(entry.name, []).append(entry.folder)
+        return folders
+
+    def has(self, name: str) -> bool:
+        return name in self._folders or path_exists(self.spark, self.stream_path(name))
+
+    def read(self, name: str) -> DataFrame:
+        """A table as published, in this session or an earlier one."""
+        return self.spark.read.parquet(*self._folders.get(name, [self.stream_path(name)]))

@@ -30,7 +30,7 @@ def read_raw_table(spark: SparkSession, folder: str, table: str, spread: bool =
     with ``spread`` see ``spread_small_input``.  ``folder`` can also be a
     ``TableStore``, whose raw table is then read."""
     if not isinstance(folder, str):
-        return folder.read_files(table).select(*RAW_COLUMNS[table])
+        return folder.read(table).select(*RAW_COLUMNS[table])
     df = spark.read.schema(raw_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
     df = df.select(*RAW_COLUMNS[table])
     return spread_small_input(df) if spread else df

@@ -9,8 +9,8 @@ damaged archive or a line with another field count fails the job with a message
 naming the archive and member.
 
 Archives are listed through Spark's file listing (``binaryFile`` with only the
-``path`` column, so no content is read); executors must be able to open those
-paths, as on a shared or mounted file system.
+``path`` column, so no content is read) and opened through ``pyarrow.fs``: local
+and mounted paths, S3, Google Cloud Storage and HDFS.
 """
 
 from __future__ import annotations
@@ -26,14 +26,31 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from spendtrail.schemas import RAW_COLUMNS
 
 BATCH_ROWS = 8192
+READ_BYTES = 4 << 20
+
+
+def opened(path: str):
+    """A file on any storage, read in blocks of ``READ_BYTES``."""
+    import io
+    from urllib.parse import quote
+
+    from pyarrow import fs
+
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:  # a plain path
+        files, path = fs.LocalFileSystem(), path
+    elif scheme == "file":
+        files, path = fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    else:
+        files, path = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest)}")
+    return io.BufferedReader(files.open_input_file(path), READ_BYTES)
 
 
 class ZipMemberReader(DataSourceReader):
     def __init__(self, options: dict, columns: list[str]):
         self.archives = json.loads(options["archives"])
         self.member = options["member"]
-        self.tagged = options.get("archive_column", "false") == "true"
-        self.columns = columns[:-1] if self.tagged else columns
+        self.columns = columns
 
     def partitions(self):
         return [InputPartition(path) for path in self.archives]
@@ -53,9 +70,6 @@ class ZipMemberReader(DataSourceReader):
 
         def batch(rows):
             arrays = [pa.array([r[i] for r in rows], pa.string()) for i in range(width)]
-            if self.tagged:
-                return pa.RecordBatch.from_arrays(arrays + [pa.array([archive] * len(rows), pa.string())],
-                                                  names=names + ["_archive"])
             return pa.RecordBatch.from_arrays(arrays, names=names)
 
         def parse(raw):
@@ -78,10 +92,10 @@ class ZipMemberReader(DataSourceReader):
 
         try:
             if not member:  # a plain CSV file
-                with open(archive, "rb") as raw:
+                with opened(archive) as raw:
                     yield from parse(raw)
                 return
-            with zipfile.ZipFile(archive) as zf:
+            with opened(archive) as packed, zipfile.ZipFile(packed) as zf:
                 try:
                     info = zf.getinfo(member)
                 except KeyError:
@@ -93,18 +107,14 @@ class ZipMemberReader(DataSourceReader):
 
 
 class ZipCsvDataSource(DataSource):
-    """``format("zipcsv")``: options ``archives`` (JSON list), ``member``, ``table``
-    and ``archive_column`` ("true" adds ``_archive``, the archive's full path)."""
+    """``format("zipcsv")``: options ``archives`` (JSON list), ``member`` and ``table``."""
 
     @classmethod
     def name(cls) -> str:
         return "zipcsv"
 
     def schema(self):
-        columns = list(RAW_COLUMNS[self.options["table"]])
-        if self.options.get("archive_column", "false") == "true":
-            columns.append("_archive")
-        return ", ".join(f"{c} string" for c in columns)
+        return ", ".join(f"{c} string" for c in RAW_COLUMNS[self.options["table"]])
 
     def reader(self, schema):
         return ZipMemberReader(self.options, [f.name for f in schema.fields])
@@ -126,15 +136,11 @@ def list_archives(spark: SparkSession, location: str, pattern: str = "*.zip") ->
     """Archive paths under ``location`` (listed by Spark, content not read)."""
     listed = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
               .option("recursiveFileLookup", "true").load(location).select("path"))
-    paths = sorted(r.path for r in listed.collect())
-    return [p[len("file:"):] if p.startswith("file:") else p for p in paths]
+    return sorted(r.path for r in listed.collect())
 
 
-def read_zip_member(spark: SparkSession, archives: Sequence[str], member: str, table: str,
-                    archive_column: bool = False) -> DataFrame:
-    """All-text raw table ``table`` from member ``member`` of every archive
-    (with ``archive_column`` also the archive's full path as ``_archive``)."""
+def read_zip_member(spark: SparkSession, archives: Sequence[str], member: str, table: str) -> DataFrame:
+    """All-text raw table ``table`` from member ``member`` of every archive."""
     spark.dataSource.register(ZipCsvDataSource)
     return (spark.read.format("zipcsv").option("archives", json.dumps(list(archives)))
-            .option("member", member).option("table", table)
-            .option("archive_column", str(archive_column).lower()).load())
+            .option("member", member).option("table", table).load())

@@ -25,6 +25,6 @@ def start_raw_ingest(spark: SparkSession, landing: str, table: str, store: Table
     stream = reader.csv(f"{landing.rstrip('/')}/{table}").fillna("")
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{table}")
-              .option("path", store.path(table)))
+              .option("path", store.stream_path(table)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

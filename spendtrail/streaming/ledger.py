@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrail.session import path_exists
+
 
 def ledger_sink(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -21,8 +23,6 @@ def ledger_sink(path: str, prepare: Callable[[DataFrame], DataFrame] | None = No
 
 def read_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All entries of a ledger; none if nothing was ever written to it."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

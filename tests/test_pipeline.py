@@ -55,3 +55,33 @@ def test_rerun_identical_and_failure_publishes_nothing(spark, tmp_path):
         run_pipeline(spark, [good, broken], store)
     assert sorted(tuple(r) for r in store.read("gold_pagamentos_por_orgao").collect()) == first
     assert store.read("raw_viagem").count() == len(TRIPS[1])
+
+
+def test_a_release_changes_all_its_tables_or_none(spark, tmp_path):
+    root, database = str(tmp_path / "store"), "release_test"
+    store = TableStore(spark, root, database)
+
+    def published():
+        """The same by this store, by one opened later, and by name in the catalog."""
+        seen = [[sorted(map(tuple, rows.collect())) for rows in tables] for tables in (
+            (store.read("a"), store.read("b")), (TableStore(spark, root, database).read("a"), TableStore(spark, root, database).read("b")),
+            (spark.table(f"{database}.a"), spark.table(f"{database}.b")))]
+        assert seen[0] == seen[1] == seen[2]
+        return seen[0]
+
+    with store.release() as write:
+        write(spark.range(2), "a")
+        write(spark.range(1), "b")
+    assert published() == [[(0,), (1,)], [(0,)]]
+    with pytest.raises(Exception, match="made to fail"):
+        with store.release() as write:
+            write(spark.range(5), "a")
+            write(spark.range(5).selectExpr("raise_error('made to fail') AS id"), "b")
+    assert published() == [[(0,), (1,)], [(0,)]]
+    store.write(store.read("a").selectExpr("id + 1 AS id"), "a")  # a table can be made from itself
+    assert published() == [[(1,), (2,)], [(0,)]]
+
+    for n in (1, 2):
+        with store.release(append=True) as write:
+            write(spark.range(n), "log")
+    assert TableStore(spark, root, database).read("log").count() == 3

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.parse import br_date, br_decimal
 from spendtrail.operators.silver import SilverLayer
 from spendtrail.plans.gold import payments_by_agency
-from spendtrail.plans.load import load_counts, shared_layer, stage_silver
+from spendtrail.plans.load import SILVER_TABLES, load_counts, shared_layer
 from spendtrail.sources.tables import read_raw
 
 
@@ -49,7 +49,7 @@ def test_date_round_trip(spark, values):
 
 def test_load_law_on_dirty_sample(spark, data_root):
     silver = shared_layer(spark, str(data_root / "odd"))
-    report = load_counts(silver, stage_silver(silver)).collect()
+    report = load_counts(silver, {name: silver.table(name) for name in SILVER_TABLES.values()}).collect()
     for r in report:
         assert r.raw_rows == r.orphans + r.quarantined + r.written
 

@@ -58,7 +58,7 @@ def make_archive(path, members):
 def test_zip_member_scan(spark, tmp_path):
     make_archive(tmp_path / "a.zip", {"2025_Pagamento.csv": ROWS[:2], "LEIAME.txt": []})
     make_archive(tmp_path / "b.zip", {"2025_Pagamento.csv": ROWS[2:] + ROWS[2:], "2025_Viagem.csv": []})
-    archives = list_archives(spark, str(tmp_path))
+    archives = list_archives(spark, tmp_path.as_uri())
     assert len(archives) == 2
     df = read_zip_member(spark, archives, "2025_Pagamento.csv", "raw_pagamento")
     assert df.columns == list(RAW_COLUMNS["raw_pagamento"])
@@ -125,9 +125,10 @@ def test_quoting_cases_identical_in_csv_and_zip(spark, tmp_path):
 
 
 def test_archives_of_one_name_and_long_fields_all_load(spark, tmp_path):
-    from spendtrail.plans.ingest import ingest_incremental, raw_table
+    from spendtrail.plans.ingest import ingest_incremental
     from spendtrail.schemas import LOAD_TABLES, member_name
     from spendtrail.sinks.tables import TableStore
+    from spendtrail.sources.tables import read_raw_table
     archives = []
     for i, folder in enumerate(("north", "south")):  # two made-up exports with the same file name
         (tmp_path / folder).mkdir()
@@ -143,5 +144,5 @@ def test_archives_of_one_name_and_long_fields_all_load(spark, tmp_path):
     ingest_incremental(spark, archives, store, batch=1)
     ingest_incremental(spark, archives, store)
     for table in LOAD_TABLES:
-        rows = sorted(list(r) for r in raw_table(store, table).collect())
+        rows = sorted(list(r) for r in read_raw_table(spark, store, table).collect())
         assert [r[0] for r in rows] == ["0", "1"] and all(len(r[1]) == 200_000 and r[2] == "\r\n" for r in rows)
