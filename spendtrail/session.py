@@ -77,6 +77,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().toString() for status in found or ()]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for code that opens files with Python I/O."""
     if path.startswith("file://"):

@@ -7,8 +7,8 @@ trip's valid payments summed per (paying agency, spelling) — a handful of
 counters however many payments the trip has.  A trip counts only while it has
 exactly one valid trip row, so a payment may arrive before its trip, and a
 second trip row retracts everything the trip had contributed.  The operator
-emits signed deltas (rows, non-null amounts, cents, trips) that an idempotent
-ledger accumulates; the gold rows are the ledger's sums.
+emits signed deltas (rows, non-null amounts, cents, trips); a ledger keeps their
+sums, from which the gold rows are read.
 """
 
 from __future__ import annotations
@@ -112,11 +112,6 @@ def payer_deltas(trips_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     return events.groupBy(KEY).applyInPandasWithState(track_trip, DELTA_SCHEMA, TRIP_STATE, "append", "NoTimeout")
 
 
-def _sum_batch(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("agency_key", "agency").agg(
-        *[F.sum(c).alias(c) for c in ("rows", "nonnull", "cents", "trips")])
-
-
 def start_streaming_gold(spark: SparkSession, trips_landing: str, payments_landing: str, ledger: str,
                          checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Process the trip and payment files (Parquet, raw layouts) available now."""
@@ -126,7 +121,7 @@ def start_streaming_gold(spark: SparkSession, trips_landing: str, payments_landi
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(path)
     deltas = payer_deltas(read("raw_viagem", trips_landing), read("raw_pagamento", payments_landing))
-    return (deltas.writeStream.foreachBatch(ledger_sink(ledger, _sum_batch))
+    return (deltas.writeStream.foreachBatch(ledger_sink(ledger, DELTA_SCHEMA))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -1,28 +1,43 @@
-"""An idempotent micro-batch sink: each batch's rows go to their own
-``batch=<id>`` folder with dynamic partition overwrite, so a batch replayed after
-a failure replaces its earlier output instead of adding to it."""
+"""Running totals of a stream, as a folder of snapshots.
+
+Each micro-batch adds its changes to the totals before it and writes the sums as
+a new snapshot, so a reader needs only the last one, however long the stream has
+run.  A batch that is replayed after a failure starts from the same totals as
+the first time.  Text columns are what totals are kept for, integers what is
+summed.  A ledger belongs to one stream checkpoint.
+"""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.session import path_exists
+from spendtrail.session import matching_paths
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    keys = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
 
-def ledger_sink(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def ledger_sink(path: str, schema: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds batches of ``schema`` to a ledger."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        (rows.withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(path))
+        before = read_ledger(batch.sparkSession, path, schema, batch_id)
+        _totals(before.unionByName(_totals(batch))).write.parquet(f"{path}/{batch_id}-{time.time_ns()}")
     return write
 
 
-def read_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All entries of a ledger; none if nothing was ever written to it."""
-    if not path_exists(spark, path):
+def read_ledger(spark: SparkSession, path: str, schema: str, before_batch: int | None = None) -> DataFrame:
+    """The totals after the last batch (or the last one before ``before_batch``);
+    none if nothing was written yet."""
+    complete = [p.split("/")[-2] for p in matching_paths(spark, f"{path}/*/_SUCCESS")]
+    snapshots = [tuple(map(int, name.split("-"))) for name in complete]
+    snapshots = [s for s in snapshots if before_batch is None or s[0] < before_batch]
+    if not snapshots:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    batch, written = max(snapshots)
+    return spark.read.schema(schema).parquet(f"{path}/{batch}-{written}")

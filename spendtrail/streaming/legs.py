@@ -7,9 +7,8 @@ even when its copies arrive in different files.  So legs that carry a number are
 keyed by (trip, number) in ``applyInPandasWithState``: the state holds how many
 legs the pair has seen and where the first one went, and the operator emits +1
 when a pair's only leg arrives and -1 when a second leg retracts it.  Legs
-without a number never clash and count directly.  Each micro-batch's deltas,
-summed per (state key, spelling), are written to an idempotent ledger; the
-current counts are the ledger's sums.
+without a number never clash and count directly.  A ledger keeps the sums of all
+deltas per (state key, spelling).
 """
 
 from __future__ import annotations
@@ -72,10 +71,6 @@ def leg_deltas(legs_raw: DataFrame, trip_keys: DataFrame) -> DataFrame:
     return numbered.unionByName(unnumbered)
 
 
-def _sum_batch(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("uf_key", "uf").agg(F.sum("delta").alias("delta"))
-
-
 def start_leg_counts(spark: SparkSession, landing: str, trip_keys: DataFrame, ledger: str, checkpoint: str,
                      max_files: int | None = None) -> StreamingQuery:
     """Process the leg files in ``landing`` (Parquet, raw leg layout) available now."""
@@ -83,7 +78,7 @@ def start_leg_counts(spark: SparkSession, landing: str, trip_keys: DataFrame, le
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     deltas = leg_deltas(reader.parquet(landing), trip_keys)
-    return (deltas.writeStream.foreachBatch(ledger_sink(ledger, _sum_batch))
+    return (deltas.writeStream.foreachBatch(ledger_sink(ledger, DELTA_SCHEMA))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -55,24 +55,24 @@ def track_quality(key, frames, state):
                 out[("raw_trecho", "repeated_sequence")] = repeated
         return out
 
+    def count(counts, values):
+        for value, n in values.value_counts().items():
+            counts[str(value)] = counts.get(str(value), 0) + int(n)
+
     before = contribution(s)
-    for f in frames:
-        for row in f.itertuples(index=False):
-            table, rules = row.table, list(row.rules)
+    for frame in frames:  # one at a time: a frequent id can have many rows
+        for table, rows in frame.groupby("table"):
             if table == "raw_viagem":
                 if s["n"] == 0:
-                    s["ok"] = bool(row.ok)
-                s["n"] += 1
-                for r in rules:
-                    s["trip"][r] = s["trip"].get(r, 0) + 1
+                    s["ok"] = bool(rows["ok"].iloc[0])
+                s["n"] += len(rows)
+                count(s["trip"], rows["rules"].explode())
             else:
                 cell = s["child"].setdefault(table, {"rows": 0, "rules": {}})
-                cell["rows"] += 1
-                for r in rules:
-                    cell["rules"][r] = cell["rules"].get(r, 0) + 1
-                if table == "raw_trecho" and row.seq is not None and not pd.isna(row.seq):
-                    seq = str(int(row.seq))
-                    s["seq"][seq] = s["seq"].get(seq, 0) + 1
+                cell["rows"] += len(rows)
+                count(cell["rules"], rows["rules"].explode())
+                if table == "raw_trecho":
+                    count(s["seq"], rows["seq"].dropna().astype("int64"))
     after = contribution(s)
     state.update((json.dumps(s),))
     deltas = [(t, r, after.get((t, r), 0) - before.get((t, r), 0)) for (t, r) in set(before) | set(after)]
@@ -102,10 +102,6 @@ def quality_deltas(streams: dict[str, DataFrame]) -> DataFrame:
                                                       "NoTimeout")
 
 
-def _sum_batch(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("table", "rule").agg(F.sum("delta").alias("delta"))
-
-
 def start_quality_monitor(spark: SparkSession, landing: str, ledger: str, checkpoint: str,
                           max_files: int | None = None) -> StreamingQuery:
     """Process the raw files available now under ``{landing}/{table}`` (Parquet)."""
@@ -115,7 +111,7 @@ def start_quality_monitor(spark: SparkSession, landing: str, ledger: str, checkp
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         streams[table] = reader.parquet(f"{landing.rstrip('/')}/{table}")
-    return (quality_deltas(streams).writeStream.foreachBatch(ledger_sink(ledger, _sum_batch))
+    return (quality_deltas(streams).writeStream.foreachBatch(ledger_sink(ledger, DELTA_SCHEMA))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

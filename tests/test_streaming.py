@@ -1,19 +1,22 @@
-"""Streaming legs per state: a leg number repeated in a later file retracts the count."""
+"""Streams kept current as files arrive: repeats retract counts, replays add nothing."""
 
 from conftest import write_raw
 from spendtrail.schemas import RAW_COLUMNS
 from spendtrail.operators.silver import SilverLayer
 from spendtrail.sources.tables import read_raw
+from spendtrail.streaming.gold import gold_from_ledger, start_streaming_gold
+from spendtrail.streaming.ledger import ledger_sink, read_ledger
 from spendtrail.streaming.legs import leg_counts, start_leg_counts
+from spendtrail.streaming.quality import quality_counts, start_quality_monitor
 
 TRIP_COLS = ["identificador_do_processo_de_viagem", "nome_do_orgao_superior"]
 LEG_COLS = ["identificador_do_processo_de_viagem", "sequencia_trecho", "destino_uf"]
 
 
-def land(spark, landing, rows):
-    """Append made-up leg rows as a new file in the landing folder."""
-    full = [tuple(dict(zip(LEG_COLS, r)).get(c, "") for c in RAW_COLUMNS["raw_trecho"]) for r in rows]
-    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS["raw_trecho"])
+def land(spark, landing, rows, table="raw_trecho", columns=LEG_COLS):
+    """Append made-up rows as a new file in the landing folder."""
+    full = [tuple(dict(zip(columns, r)).get(c, "") for c in RAW_COLUMNS[table]) for r in rows]
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS[table])
     spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(str(landing))
 
 
@@ -28,3 +31,46 @@ def test_repeat_in_later_file_is_retracted(spark, tmp_path):
     land(spark, landing, [("1 ", "01", "Bahia")])
     start_leg_counts(spark, str(landing), keys, ledger, ckpt).awaitTermination()
     assert {tuple(r) for r in leg_counts(spark, ledger).collect()} == {("BAHIA", 1), ("Acre", 1)}
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    path, schema = str(tmp_path / "ledger"), "k string, n long"
+    add = ledger_sink(path, schema)
+    assert read_ledger(spark, path, schema).count() == 0
+    for batch_id, rows in ((0, [("a", 1), ("a", 2)]), (1, [("b", 5), ("a", -3)]), (1, [("b", 5), ("a", -3)]), (2, [("b", 1)])):
+        add(spark.createDataFrame(rows, schema), batch_id)
+    assert sorted(map(tuple, read_ledger(spark, path, schema).collect())) == [("a", 0), ("b", 6)]
+
+
+def test_payments_count_while_their_trip_is_unique(spark, tmp_path):
+    # Made-up records: the payments of trip 1 arrive before it; a second row of trip 1 takes them out again.
+    trips, pays, ledger, ckpt = (str(tmp_path / n) for n in ("trips", "pays", "ledger", "ckpt"))
+    columns = ["identificador_do_processo_de_viagem", "nome_do_orgao_pagador", "valor"]
+
+    def gold(new_trips, new_pays):
+        land(spark, trips, new_trips, "raw_viagem", TRIP_COLS)
+        land(spark, pays, new_pays, "raw_pagamento", columns)
+        start_streaming_gold(spark, trips, pays, ledger, ckpt).awaitTermination()
+        return sorted((r.orgao_pagador, r.qtd_viagens, r.qtd_pagamentos, str(r.valor_total_pago)) for r in gold_from_ledger(spark, ledger).collect())
+
+    assert gold([("2", "A")], [("1", "Fundo", "10,00"), ("1", "FUNDO", "5,50"), ("2", "Caixa", "1,00")]) == [("Caixa", 1, 1, "1.00")]
+    assert gold([("1", "A")], []) == [("Caixa", 1, 1, "1.00"), ("FUNDO", 1, 2, "15.50")]
+    assert gold([("1", "A")], [("2", "Caixa", "2,00")]) == [("Caixa", 1, 2, "3.00")]
+
+
+def test_quality_counts_follow_the_trip(spark, tmp_path):
+    # Made-up records: nothing wrong at first, then a leg number twice, an orphan and a wrong amount.
+    landing, ledger, ckpt = tmp_path / "landing", str(tmp_path / "ledger"), str(tmp_path / "ckpt")
+    amounts = ["identificador_do_processo_de_viagem", "tipo_de_pagamento", "valor"]
+
+    def counts(new_trips, new_legs, new_pays):
+        land(spark, landing / "raw_viagem", new_trips, "raw_viagem", TRIP_COLS)
+        land(spark, landing / "raw_trecho", new_legs)
+        land(spark, landing / "raw_pagamento", new_pays, "raw_pagamento", amounts)
+        land(spark, landing / "raw_passagem", [], "raw_passagem")
+        start_quality_monitor(spark, str(landing), ledger, ckpt).awaitTermination()
+        return sorted(map(tuple, quality_counts(spark, ledger).collect()))
+
+    assert counts([("1", "A")], [("1", "1", "Bahia")], [("1", "DIÁRIAS", "1,00")]) == []
+    assert counts([], [("1", "01", "Acre"), ("7", "1", "Acre")], [("1", "DIÁRIAS", "x")]) == [
+        ("raw_pagamento", "invalid_amount", 1), ("raw_trecho", "orphan", 1), ("raw_trecho", "repeated_sequence", 2)]
