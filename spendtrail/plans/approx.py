@@ -4,14 +4,13 @@
   accuracy 10,000, i.e. rank error at most n/10,000, well inside 1% of n;
 * distinct travellers: HyperLogLog++ (``approx_count_distinct``) at 1% relative
   standard deviation, so the 5% bound holds with a five-sigma margin;
-* heavy-hitter cities: a Misra-Gries summary.  Every task keeps at most ``k``
-  counters for its rows, summaries merge by adding counters and cutting back to
-  ``k``; each estimate undercounts by at most N/(k+1).
+* heavy-hitter cities: ``approx_top_k``, a mergeable sketch of the most frequent
+  items.  With 10,000 items tracked an estimate is off by under 0.1% of all rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.text import collated_key
@@ -47,71 +46,26 @@ def approx_distinct_travelers_by_agency(spark: SparkSession, folder: str, rsd: f
     return grouped(trips, [("orgao", "nome_orgao_superior")], [rows("qtd_viagens"), est])
 
 
-# ---- Misra-Gries heavy hitters -------------------------------------------------------------
+def heavy_hitters(df: DataFrame, keys: list[Column], share: float, tracked: int = 10_000) -> DataFrame:
+    """Groups of ``keys`` that hold about ``share`` of all rows or more: ``k0``,
+    ``k1``, …, and ``n``, their estimated number of rows."""
+    item = F.concat_ws("\0", *keys)
+    found = df.select(item.alias("item")).agg(
+        F.expr(f"approx_top_k(item, {int(2 / share)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    parts = F.split("t.item", "\0")
+    return found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= share * F.col("total")).select(
+        *[parts[i].alias(f"k{i}") for i in range(len(keys))], F.col("t.count").alias("n"))
 
-_SUMMARY_SCHEMA = "k0 string, k1 string, n long"
 
+def approx_top_destination_cities(spark: SparkSession, folder: str, share: float = 0.015) -> DataFrame:
+    """Destination cities that hold about ``share`` of all legs or more.
 
-def _summarise(k: int):
-    """Per-task Misra-Gries summary; self-contained so executors need not import this package."""
-
-    def summarise(batches):
-        import pandas as pd
-
-        def cut(counts):
-            # Keep at most k counters: subtract the (k+1)-th largest count from all.
-            if len(counts) <= k:
-                return counts
-            floor = counts["n"].nlargest(k + 1).iloc[-1]
-            kept = counts.assign(n=counts["n"] - floor)
-            return kept[kept["n"] > 0]
-
-        summary = pd.DataFrame({"k0": pd.Series(dtype="object"), "k1": pd.Series(dtype="object"),
-                                "n": pd.Series(dtype="int64")})
-        total = 0
-        for b in batches:
-            total += len(b)
-            part = b.groupby(["k0", "k1"], sort=False).size().rename("n").reset_index()
-            both = pd.concat([summary, part], ignore_index=True)
-            summary = cut(both.groupby(["k0", "k1"], sort=False)["n"].sum().reset_index())
-        marker = pd.DataFrame({"k0": [None], "k1": [None], "n": [total]})
-        yield pd.concat([summary, marker], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, c0: str, c1: str, k: int) -> tuple[DataFrame, int]:
-    """Misra-Gries estimates for collated (c0, c1) groups, and the row total.
-
-    Returns ((k0, k1, n_est) for the at most ``k`` surviving groups, N).  The
-    only data crossing the network is one summary of at most ``k`` counters per
-    task; the summaries are checkpointed, and the final cut needs only the k+1
-    largest merged counters."""
-    keyed = df.select(collated_key(c0).alias("k0"), collated_key(c1).alias("k1"))
-    summaries = keyed.mapInPandas(_summarise(k), _SUMMARY_SCHEMA).checkpoint(eager=True)
-    total = summaries.filter(F.col("k0").isNull()).agg(F.sum("n")).first()[0] or 0
-    merged = (summaries.filter(F.col("k0").isNotNull())
-              .groupBy("k0", "k1").agg(F.sum("n").alias("n")))
-    largest = [r[0] for r in merged.orderBy(F.col("n").desc()).limit(k + 1).select("n").collect()]
-    floor = largest[k] if len(largest) > k else 0
-    cut = merged.select("k0", "k1", (F.col("n") - F.lit(floor)).alias("n_est"))
-    return cut.filter(F.col("n_est") > 0), int(total)
-
-
-def approx_top_destination_cities(spark: SparkSession, folder: str, k: int = 400,
-                                  share: float = 0.015) -> DataFrame:
-    """Destination cities holding at least ``share`` of all legs by Misra-Gries estimate.
-
-    With k = 400 the undercount is below 0.25% of N, so every city with 2% of the
-    legs is reported and none with under 1%."""
+    Estimates are off by under 0.1% of the legs.  A second look at the legs of
+    the cities found gives each its smallest spelling."""
     legs = layer(spark, folder, "raw_trecho").legs
-    hh, total = heavy_hitters(legs, "destino_uf", "destino_cidade", k)
-    found = hh.filter(F.col("n_est") >= F.lit(total * share))
-    # Labels: smallest spellings of the reported groups (per-spelling partials only).
-    spellings = legs.groupBy(collated_key("destino_uf").alias("k0"), collated_key("destino_cidade").alias("k1"),
-                             F.coalesce("destino_uf", F.lit("")).alias("l0"),
-                             F.coalesce("destino_cidade", F.lit("")).alias("l1")).count()
-    labels = spellings.join(found.select("k0", "k1"), ["k0", "k1"], "left_semi").groupBy("k0", "k1").agg(
-        F.min("l0").alias("destino_uf"), F.min("l1").alias("destino_cidade"))
-    return found.join(labels, ["k0", "k1"]).select(
-        "destino_uf", "destino_cidade", F.col("n_est").cast("long").alias("qtd_trechos_estimada"))
+    keys = [collated_key("destino_uf"), collated_key("destino_cidade")]
+    found = heavy_hitters(legs, keys, share).checkpoint(eager=True)
+    labelled = legs.select(keys[0].alias("k0"), keys[1].alias("k1"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("destino_uf", "destino_cidade")])
+    return labelled.join(F.broadcast(found), ["k0", "k1"]).groupBy("k0", "k1", "n").agg(  # at most 2 / share rows
+        F.min("destino_uf").alias("destino_uf"), F.min("destino_cidade").alias("destino_cidade")).select(
+        "destino_uf", "destino_cidade", F.col("n").alias("qtd_trechos_estimada"))
