@@ -3,13 +3,15 @@
 Each document gets a vector of statistics.  Per language and source, the
 minimum-covariance-determinant estimate finds the half of the documents that
 lie closest together and takes centre and covariance from them alone, so junk
-does not shape the measure it is judged by.  A document is rejected if its
-Mahalanobis distance from that centre is too large and it lies on the bad side
-(more symbols, repeats or odd word lengths than the centre).
+does not shape the measure it is judged by.  Sources with too few documents for
+an estimate are judged by that of their language, and small languages by that
+of the whole corpus.  A document is rejected if its Mahalanobis distance from
+that centre is too large and it lies on the bad side (more symbols, repeats or
+odd word lengths than the centre).
 
 Everything is SQL functions.  A concentration step is one aggregation: rows are
-summed by group and distance bin, and the nearest bins that hold half of a
-group give its next centre and covariance.
+summed by pool and distance bin, and the nearest bins that hold half of a
+pool give its next centre and covariance.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
 
+#: Documents that a source or language needs for an estimate of its own.
 MIN_GROUP = 40
 #: A chi-squared variable of four degrees of freedom exceeds this once in 10,000.
 MAX_DISTANCE = 23.5
@@ -103,14 +106,34 @@ def _factored(moments: DataFrame) -> DataFrame:
             rest = reduce(lambda a, k: a - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), F.col(f"c{i}{j}"))
             df = df.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor**2) if i == j else rest / F.col(f"l{j}{j}"))
     n = len(FEATURES)
-    return df.select("lang", "source", "n", "half", *[f"m{i}" for i in range(n)], *[f"l{i}{j}" for i in range(n) for j in range(i + 1)])
+    return df.select("pool", "half", *[f"m{i}" for i in range(n)], *[f"l{i}{j}" for i in range(n) for j in range(i + 1)])
+
+
+def _pools(rows: DataFrame) -> DataFrame:
+    """Which pools the documents of each language and source take part in.
+
+    A source's documents in one language are a pool, a whole language is one, and
+    so is the corpus.  ``judges`` marks the first of these that has ``MIN_GROUP``
+    rows, or else the corpus.  Pools that judge no document are left out.
+    """
+    every = F.lit(None).cast("string")
+    pools = [F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+             for level, (lang, source) in enumerate([(F.col("lang"), F.col("source")), (F.col("lang"), every), (every, every)])]
+    level = F.when(F.col("n") >= MIN_GROUP, 0).when(F.sum("n").over(Window.partitionBy("lang")) >= MIN_GROUP, 1).otherwise(2)
+    sources = rows.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("level", level)
+    members = stored(sources.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "level", F.explode(F.array(*pools)).alias("pool")), "quality-pools")
+    members = members.withColumn("judges", F.col("pool.level") == F.col("level")).drop("level")
+    return stored(members.join(members.where("judges").select("pool").distinct(), "pool", "left_semi"), "quality-pools")
+
+
+def _same_source(rows: DataFrame, pools: DataFrame) -> Column:
+    return rows["lang"].eqNullSafe(pools["_lang"]) & rows["source"].eqNullSafe(pools["_source"])
 
 
 def _start(rows: DataFrame) -> DataFrame:
-    """Medians and quartile ranges per group, as a first centre and a diagonal covariance."""
+    """Medians and quartile ranges per pool, as a first centre and a diagonal covariance."""
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, name in enumerate(FEATURES)]
-    groups = rows.groupBy("lang", "source").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= MIN_GROUP)
-    groups = groups.withColumn("half", F.floor((F.col("n") + len(FEATURES) + 1) / 2))
+    groups = rows.groupBy("pool").agg(F.floor((F.count("*") + len(FEATURES) + 1) / 2).alias("half"), *quartiles)
     for i in range(len(FEATURES)):
         spread = (F.element_at(f"q{i}", 3) - F.element_at(f"q{i}", 1)) / 1.349
         groups = groups.withColumn(f"m{i}", F.element_at(f"q{i}", 2))
@@ -118,21 +141,16 @@ def _start(rows: DataFrame) -> DataFrame:
     return _factored(groups)
 
 
-def _same_group(rows: DataFrame, groups: DataFrame) -> Column:
-    return rows["lang"].eqNullSafe(groups["lang"]) & rows["source"].eqNullSafe(groups["source"])
-
-
 def _concentrated(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Centre and covariance of the nearest half of each group."""
+    """Centre and covariance of the nearest half of each pool."""
     names = list(FEATURES)
-    near = rows.join(groups, _same_group(rows, groups)).select(
-        groups["lang"], groups["source"], "n", "half", *names, F.floor(F.log(_distance() + 1e-6) * _BINS_PER_E).alias("bin"))
+    near = rows.join(groups, "pool").select("pool", "half", *names, F.floor(F.log(_distance() + 1e-6) * _BINS_PER_E).alias("bin"))
     sums = {f"s{i}": F.sum(a) for i, a in enumerate(names)}
     sums |= {f"s{i}{j}": F.sum(F.col(a) * F.col(b)) for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])}
-    bins = near.groupBy("lang", "source", "n", "half", "bin").agg(F.count("*").alias("size"), *[c.alias(k) for k, c in sums.items()])
-    inner = Window.partitionBy("lang", "source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = near.groupBy("pool", "half", "bin").agg(F.count("*").alias("size"), *[c.alias(k) for k, c in sums.items()])
+    inner = Window.partitionBy("pool").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.withColumn("before", F.coalesce(F.sum("size").over(inner), F.lit(0))).where("before < half")
-    totals = bins.groupBy("lang", "source", "n", "half").agg(F.sum("size").alias("size"), *[F.sum(k).alias(k) for k in sums])
+    totals = bins.groupBy("pool", "half").agg(F.sum("size").alias("size"), *[F.sum(k).alias(k) for k in sums])
     means = {f"m{i}": F.col(f"s{i}") / F.col("size") for i in range(len(names))}
     covariances = {f"c{i}{j}": F.col(f"s{i}{j}") / F.col("size") - means[f"m{i}"] * means[f"m{j}"] for i in range(len(names)) for j in range(i + 1)}
     return _factored(totals.withColumns(means | covariances))
@@ -142,12 +160,11 @@ def _log_determinant() -> Column:
     return reduce(lambda a, b: a + b, [F.log(f"l{i}{i}") for i in range(len(FEATURES))])
 
 
-def robust_groups(rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant centre and Cholesky factor per language and source.
+def robust_pools(rows: DataFrame) -> DataFrame:
+    """Minimum-covariance-determinant centre and Cholesky factor of the rows of each ``pool``.
 
-    Concentration steps never raise a group's determinant; they end when the
-    sum of all groups' log determinants stands still.  Groups of fewer than
-    ``MIN_GROUP`` rows are left out.
+    Concentration steps never raise a pool's determinant; they end when the
+    sum of all pools' log determinants stands still.
     """
     groups, before = stored(_start(rows), "quality-groups"), None
     for _ in range(MAX_STEPS):
@@ -156,25 +173,26 @@ def robust_groups(rows: DataFrame) -> DataFrame:
         if total is None or before is not None and total > before - 1e-3:
             break
         before = total
-    distances = rows.join(groups, _same_group(rows, groups)).select(groups["lang"], groups["source"], _distance().alias("distance"))
-    scale = distances.groupBy("lang", "source").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE).alias("scale"))
-    scale = scale.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.greatest("scale", F.lit(1.0)).alias("scale"))
-    return stored(groups.join(scale, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))).drop("_lang", "_source"), "quality-groups")
+    distances = rows.join(groups, "pool").select("pool", _distance().alias("distance"))
+    scale = distances.groupBy("pool").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
+    return stored(groups.join(scale, "pool"), "quality-groups")
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:
     """Statistics and verdict of every document row.
 
     Returns ``doc_id``, ``text_key``, the statistics of ``text_statistics``,
-    ``base_failed``, ``distance`` (null where not measured) and ``kept``.
+    ``base_failed``, ``distance`` (null where a base rule failed) and ``kept``.
     Documents that fail a base rule are rejected and do not take part in the
-    estimate.  Null languages and sources are groups of their own; groups too
-    small for an estimate keep whatever passes the base rules.
+    estimate.  Null languages and sources count as a language and a source.
     """
     measured = text_statistics(documents.select("doc_id", "lang", "source", text_key().alias("text_key"), "text")).drop("text")
     rows = stored(measured.withColumns(_features()), "text-statistics")
-    groups = robust_groups(rows.where("not base_failed"))
-    judged = rows.join(groups, _same_group(rows, groups), "left")
+    passed = rows.where("not base_failed")
+    pools = _pools(passed)
+    groups = robust_pools(passed.join(pools, _same_source(passed, pools)).select("pool", *FEATURES))
+    judges = pools.where("judges")
+    judged = rows.join(judges, _same_source(rows, judges), "left").join(groups, "pool", "left")
     worse = reduce(lambda a, b: a | b, [F.col(name) > F.col(f"m{i}") + 3 * floor for i, (name, floor) in enumerate(FEATURES.items())])
     distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
     outlier = F.coalesce((distance > MAX_DISTANCE) & worse, F.lit(False))

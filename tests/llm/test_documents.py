@@ -117,9 +117,19 @@ def test_quality_rejects_outliers_and_keeps_the_rest(spark):
     words = ["".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 8))) for _ in range(3000)]
     plain = [(i, " ".join(draw.choices(words, k=draw.randint(60, 400))), "en", "a") for i in range(200)]
     junk = [(1000 + i, " ".join(w + "###" for w in draw.choices(words, k=100)), "en", "a") for i in range(60)]  # made-up spam
-    small = [(2000, " ".join(w + "#" for w in draw.choices(words, k=100)), "en", "too small to judge")]
-    verdicts = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(frame(spark, plain + junk + small)).collect()}
-    assert all(verdicts[i] for i in range(200)) and not any(verdicts[1000 + i] for i in range(60)) and verdicts[2000]
+    verdicts = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(frame(spark, plain + junk)).collect()}
+    assert all(verdicts[i] for i in range(200)) and not any(verdicts[1000 + i] for i in range(60))
+
+
+def test_quality_judges_small_sources_and_languages(spark):
+    import random
+    draw = random.Random(6)
+    words = ["".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 8))) for _ in range(3000)]
+    places = [("en", f"source {i}") for i in range(20)] + [("de", "a"), (None, None)]  # 3 documents each
+    plain = [(i, " ".join(draw.choices(words, k=draw.randint(60, 400))), *places[i % 22]) for i in range(66)]
+    junk = [(100 + i, " ".join(w + "#" for w in draw.choices(words, k=100)), *place) for i, place in enumerate(places[18:])]  # made-up spam
+    verdicts = quality_rules.quality_verdicts(frame(spark, plain + junk)).collect()
+    assert {r.doc_id for r in verdicts if r.kept} == set(range(66)) and all(r.distance is not None for r in verdicts)
 
 
 def test_close_pairs_equal_brute_force():
