@@ -31,6 +31,8 @@ BLOCKS = frozenset("""address article aside blockquote button caption center dd
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("head iframe noembed noframes noscript object script style svg template title".split())
+#: Elements that can stand in a head; any other start tag, or text, ends one that is left open.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Start tags that end an open element of these kinds, up to the nearest element named after the colon.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
@@ -76,6 +78,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             self.handle_data(" ")
             self._new_block |= tag == "hr"
@@ -103,6 +107,10 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag):
         self._close_open({tag}, BLOCKS if tag not in BLOCKS and tag not in HIDDEN else ())
 
+    def _end_head(self):
+        if self._open[-1][0] == "head":
+            self._close_open({"head"}, ())
+
     def _close_open(self, tags, barriers):
         """End the innermost open element among ``tags`` and all inside it."""
         for i in range(len(self._open) - 1, 0, -1):
@@ -117,6 +125,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if self._hidden:
             return
         at = self._open[-1][1]

@@ -73,6 +73,15 @@ def test_main_text_blocks(spark, pages):
     assert main_text.main_texts(pages.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body class=x>\n", "</head>", "</head><body>"])
+def test_head_without_end_tag(start):
+    head = "<!doctype html><html><head>\n<meta charset=utf-8><title>No text</title><noscript><img src=x>none</noscript><style>p {}</style>\n"
+    model = main_text.MainTextModel()
+    assert model.main_text(f"{head}{start}<article><h1>A</h1><p>One two three</article>") == "A\n\nOne two three"
+    blocks = main_text.PageTree(f"{head}{start}Bare text<p>One").blocks
+    assert ["".join(parts).strip() for _, parts in blocks if "".join(parts).strip()] == ["Bare text", "One"]
+
+
 def test_token_counts_equal_word_by_word_segmentation(spark):
     scores = token_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
     unknown = min(scores.values()) - 10
