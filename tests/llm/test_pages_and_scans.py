@@ -115,6 +115,20 @@ def test_license_notices(spark):
     assert license_scan.license_notices(frame(spark, [])).collect() == []
 
 
+def test_related_licenses_are_told_apart(spark):
+    notices = [(name, " ".join(text.split())) for name, text in license_scan.LICENSES]
+    of = {name: text for name, text in notices if len(text) > 200}
+    cases = [(text, {name}) for name, text in notices]
+    cases += [(f"{of[a]} {of[b]}", {a, b}) for a, b in [
+        ("GPL-2.0-or-later", "GPL-3.0-or-later"), ("BSD-2-Clause", "BSD-3-Clause"), ("BSD-3-Clause", "BSD-2-Clause"), ("AGPL-3.0-or-later", "GPL-3.0-or-later")]]
+    cases += [(of["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor"), {"BSD-3-Clause"}), (of["BSD-2-Clause"][:140], set())]
+    found = license_scan.license_notices(frame(spark, [(i, "Some words before. " * 9 + text + " And after." * 9, None, None) for i, (text, _) in enumerate(cases)]))
+    licenses = [set() for _ in cases]
+    for row in found.collect():
+        licenses[row.doc_id].add(row.license)
+    assert licenses == [expected for _, expected in cases]
+
+
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
     from pyspark.sql import functions as F
