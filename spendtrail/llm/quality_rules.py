@@ -193,7 +193,9 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     groups = robust_pools(passed.join(pools, _same_source(passed, pools)).select("pool", *FEATURES))
     judges = pools.where("judges")
     judged = rows.join(judges, _same_source(rows, judges), "left").join(groups, "pool", "left")
-    worse = reduce(lambda a, b: a | b, [F.col(name) > F.col(f"m{i}") + 3 * floor for i, (name, floor) in enumerate(FEATURES.items())])
+    beyond = {name: F.col(name) - F.col(f"m{i}") for i, name in enumerate(FEATURES)}
+    beyond["word_length"] = F.abs(beyond["word_length"])  # words can be too short as well
+    worse = reduce(lambda a, b: a | b, [beyond[name] > 3 * floor for name, floor in FEATURES.items()])
     distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
     outlier = F.coalesce((distance > MAX_DISTANCE) & worse, F.lit(False))
     return judged.select(

@@ -121,6 +121,18 @@ def test_quality_rejects_outliers_and_keeps_the_rest(spark):
     assert all(verdicts[i] for i in range(200)) and not any(verdicts[1000 + i] for i in range(60))
 
 
+def test_quality_rejects_fragments(spark):
+    import random
+    draw = random.Random(7)
+    words = ["".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 8))) for _ in range(3000)]
+    plain = [(i, " ".join(draw.choices(words, k=draw.randint(60, 400))), "en", "a") for i in range(100)]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    pieces = [(200, " ".join("".join(draw.choices(letters, k=draw.randint(1, 2))) for _ in range(150)), "en", "a")]  # made-up broken text
+    pieces += [(201, "\n".join(str(n) for n in draw.sample(range(100), 90)), "en", "a")]  # a made-up column of numbers
+    verdicts = quality_rules.quality_verdicts(frame(spark, plain + pieces)).collect()
+    assert not any(r.base_failed for r in verdicts) and {r.doc_id for r in verdicts if r.kept} == set(range(100))
+
+
 def test_quality_judges_small_sources_and_languages(spark):
     import random
     draw = random.Random(6)
