@@ -115,3 +115,69 @@ def source_targets(sizes, weights=(1, 2, 3), most=3):
         left -= sum(most * sizes[s] for s in over)
         free -= over
     return targets
+
+
+def token_alignment(documents, byte_bpe, pieces):
+    from collections import Counter
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    bpe, model = Tokenizer.from_file(byte_bpe), SentencePieceProcessor(model_file=pieces)
+    bpe.encode_special_tokens = True
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    symbols = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+    spelled_a = lambda i: bytes(symbols[c] for c in bpe.id_to_token(i))
+    spelled_b = lambda i: bytes.fromhex(model.id_to_piece(i)[3:5]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
+    rows, counts = [], Counter()
+    for doc, text in documents:
+        a, b = (bpe.encode(" " + text, add_special_tokens=False).ids, model.encode(text)) if text else ([], [])
+        parts_a, parts_b = [*map(spelled_a, a)], [*map(spelled_b, b)]
+        if not text or not b"".join(parts_a) == b"".join(parts_b) == (" " + text).encode():
+            a = b = parts_a = parts_b = []
+        groups, i, j = [], 0, 0
+        while i < len(a):
+            start_a, start_b, end_a, end_b = i, j, len(parts_a[i]), len(parts_b[j])
+            while end_a != end_b:
+                if end_a < end_b:
+                    i += 1
+                    end_a += len(parts_a[i])
+                else:
+                    j += 1
+                    end_b += len(parts_b[j])
+            i, j = i + 1, j + 1
+            groups.append((a[start_a:i], b[start_b:j]))
+        links = [(x, y) for one, other in groups for x in one for y in other]
+        counts.update(set(links))
+        rows.append((doc, len(a), len(b), groups, links))
+    highest = {}
+    for (x, _), n in counts.items():
+        highest[x] = max(highest.get(x, 0), n)
+    written = lambda groups: ";".join(",".join(map(str, one)) + "|" + ",".join(map(str, other)) for one, other in groups)
+    return [(doc, n_a, n_b, len(groups), len(links), sum(counts[x] == highest[x[0]] for x in links), sum(counts[x] for x in links), sha256(written(groups)) if groups else "")
+            for doc, n_a, n_b, groups, links in rows]
+
+
+def top_products(rows, k):
+    """``rows`` are (id, vector of whole numbers or None, whether it asks)."""
+    out = []
+    for q, (query, vector, asks) in enumerate(rows):
+        if asks and vector is not None:
+            found = [(-sum(x * y for x, y in zip(vector, other)), i) for r, (i, other, _) in enumerate(rows) if r != q and other is not None and len(other) == len(vector)]
+            out += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(found)[:k], 1)]
+    return out
+
+
+def spelling_variants(texts, least_letters, least_count, times):
+    from collections import Counter
+
+    counts = Counter(word for text in texts for word in re.findall("[A-Za-zÀ-ÿ]+", (text or "").translate(UPPER)) if len(word) >= least_letters)
+    counts = {word: n for word, n in counts.items() if n >= least_count}
+    shorter = lambda word: {word[:i] + word[i + 1 :] for i in range(len(word))}
+    one_edit = lambda a, b: a in shorter(b) or b in shorter(a) or len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+    near = {word: sorted((-n, other) for other, n in counts.items() if one_edit(word, other)) for word in counts}
+    form = {word: found[0][1] for word, found in near.items() if found and -found[0][0] >= times * counts[word]}
+
+    def root(word):
+        return root(form[word]) if word in form else word
+
+    return [(word, form.get(word), root(word), n, len(near[word]), counts.get(form.get(word))) for word, n in counts.items()]
