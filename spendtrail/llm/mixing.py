@@ -113,7 +113,7 @@ def mixed(documents: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: in
     size = F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = documents.select("doc_id", text_key().alias("text_key"), "source", size.alias("size"))
     rows = stored(rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_key")), "document-sizes")
-    rows = dense_index(rows, [F.col(c).asc_nulls_last() for c in ("source", "size", "draw", "doc_id")], "number")
+    rows = dense_index(rows, [F.col(c).asc_nulls_last() for c in ("source", "size", "draw", "doc_id")], "number", is_stored=True)
     lengths = stored(rows.groupBy("source", "size").agg(F.count("*").alias("n"), F.min("number").alias("first")), "length-counts")
     targets = source_targets(lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), weights, max_copies)
     targets = stored(targets, "source-targets").withColumnRenamed("source", "of")
