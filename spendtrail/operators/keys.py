@@ -3,12 +3,14 @@
 A global ``row_number()`` over an ordered window would pull every row into one
 task.  ``dense_index`` instead range-partitions the rows on the ordering, sorts
 each partition, records each row's position in its partition and checkpoints
-that layout; then it only needs the row count of every partition (one small row
-per partition) to turn positions into global numbers 1..n.  Rows that tie on
-every ordering column are spread by their scan position, so even a group of
-identical copies holding a third of the table splits over many partitions (such
-copies are interchangeable, so which copy gets which number does not change the
-resulting table).
+that layout; then it only needs the row count of every partition, a table of one
+small row each, to turn positions into global numbers 1..n.
+
+Rows that tie on every ordering column are spread by where they are stored, so
+even a group of identical copies holding a third of the table splits over many
+partitions.  For that the rows are stored before they are dealt out: a task that
+has to run again after an executor is lost finds every row in its old place, and
+deals none of them twice or to nobody.
 """
 
 from __future__ import annotations
@@ -25,34 +27,35 @@ from spendtrail.session import checkpoint_dir
 _LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def dense_index(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``: 1..n, dense, following ``order`` (ties in arbitrary order)."""
+def dense_index(df: DataFrame, order: Sequence[Column | str], name: str, is_stored: bool = False) -> DataFrame:
+    """Add ``name``: 1..n, dense, following ``order`` (ties in arbitrary order).
+
+    ``is_stored`` says that ``df`` only selects from stored files, so that it
+    need not be stored once more."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     order_cols = [as_col(c) for c in order]
     laid_out = (
-        df.withColumn("__spread", F.monotonically_increasing_id())
+        (df if is_stored else df.checkpoint(eager=True)).withColumn("__spread", F.monotonically_increasing_id())
         .repartitionByRange(*order_cols, F.col("__spread"))
         .sortWithinPartitions(*order_cols, F.col("__spread"))
         .withColumn("__part", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id())
+        .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
         .drop("__spread")
         .checkpoint(eager=True)
     )
-    sizes = dict(laid_out.groupBy("__part").count().collect())
-    n_parts = max(sizes) + 1 if sizes else 1
-    counts = [sizes.get(i, 0) for i in range(n_parts)]
-    offsets = [0, *accumulate(counts)][:n_parts] or [0]
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__part") + 1)
-    local = F.col("__pos").bitwiseAND(F.lit(_LOCAL_BITS))
-    return laid_out.withColumn(name, offset + local + 1).drop("__part", "__pos")
+    sizes = sorted(laid_out.groupBy("__part").count().collect())
+    starts = accumulate((size for _, size in sizes), initial=1)
+    offsets = spark.createDataFrame([(part, start) for (part, _), start in zip(sizes, starts)], "__part int, __start bigint")
+    numbered = laid_out.join(F.broadcast(offsets), "__part")  # one row per partition
+    return numbered.select(*df.columns, (F.col("__start") + F.col("__pos")).alias(name))
 
 
-def with_surrogate_key(df: DataFrame, name: str, order: Sequence[str] | None = None) -> DataFrame:
+def with_surrogate_key(df: DataFrame, name: str, order: Sequence[str] | None = None, is_stored: bool = False) -> DataFrame:
     """Number rows 1..n in ascending order of ``order`` (default: all columns,
     in schema order, nulls first); the key becomes the first column."""
     cols = list(order) if order is not None else list(df.columns)
-    numbered = dense_index(df, [F.col(c).asc_nulls_first() for c in cols], name)
+    numbered = dense_index(df, [F.col(c).asc_nulls_first() for c in cols], name, is_stored)
     return numbered.select(name, *df.columns)
 
 

@@ -88,15 +88,22 @@ class SilverLayer:
         tune_for_validation(raw["raw_viagem"].sparkSession if "raw_viagem" in raw
                             else next(iter(raw.values())).sparkSession)
 
+    @staticmethod
+    def _stored(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(df.sparkSession, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def _shared(self, table: str, build) -> DataFrame:
-        """With ``reuse``, build a table's checked frame (raw columns kept) once and
-        write it to the shared scratch folder, so silver rows, quarantine and counts
-        share one pass over the raw rows, each reading only the columns it needs."""
+        """With ``reuse``, build a table's checked frame once and write it to the
+        shared scratch folder, so silver rows, quarantine and counts share one pass
+        over the raw rows, each reading only the columns it needs.  Raw text is kept
+        for the rows that break a rule; the others are never shown as they came."""
         if table not in self._checked:
             checked = build(True)
-            path = scratch_path(checked.sparkSession, f"checked-{table}")
-            checked.write.parquet(path)
-            self._checked[table] = checked.sparkSession.read.schema(checked.schema).parquet(path)
+            shown = ~F.col(ROW_OK) & (~F.col(ORPHAN) if ORPHAN in checked.columns else F.lit(True))
+            raw = {c: F.when(shown, F.col(f"`{c}`")) for c in checked.columns if c.startswith("raw:")}
+            self._checked[table] = self._stored(checked.withColumns(raw), f"checked-{table}")
         return self._checked[table]
 
     # ---- trips -------------------------------------------------------------
@@ -116,8 +123,17 @@ class SilverLayer:
 
     @cached_property
     def trip_keys(self) -> DataFrame:
+        """The silver trips' collated ids.  With ``reuse`` they are stored by
+        themselves, unless whole trips already are."""
+        if self.reuse and self._trips_override is None and TRIPS.raw_table not in self._checked:
+            return self._stored(silver_trip_rows(self.raw[TRIPS.raw_table]).select(KEY), "trip-keys")
         return self.trips.select(KEY)
 
+    def store_trip_keys(self) -> SilverLayer:
+        """Work the silver trips' ids out once for all child tables."""
+        self.trip_keys = self._stored(self.trip_keys, "trip-keys")
+        return self
+
     def trips_checked(self, keep_raw: bool = False) -> DataFrame:
         """Every raw trip row with all rule flags, ``repeated_id`` included."""
         if self.reuse:
@@ -185,7 +201,7 @@ class SilverLayer:
     def keyed(self, table: str) -> DataFrame:
         """Silver child table with its dense surrogate key (checkpointed)."""
         spec = SPECS[table]
-        return with_surrogate_key(self.child(table), spec.surrogate_key, order=spec.names)
+        return with_surrogate_key(self.child(table), spec.surrogate_key, order=spec.names, is_stored=self.reuse)
 
     # ---- published shapes --------------------------------------------------
     def table(self, silver_name: str) -> DataFrame:

@@ -37,7 +37,7 @@ def payments_by_agency(payments: DataFrame) -> DataFrame:
     )
 
 
-# The view joins the published tables itself, so it follows any later change to them.
+# The view joins the published tables itself, so it follows any later change to them.  Tables are written as ``{name}``.
 GOLD_VIEW_SQL = """
 SELECT
   min(p.nome_orgao_pagador) AS orgao_pagador,
@@ -56,14 +56,12 @@ def _collation_sql(column: str) -> str:
     return f"upper(translate(rtrim(coalesce({column}, '')), '{ACCENTED}', '{UNACCENTED}'))"
 
 
-def define_gold_view(store: TableStore, payments: str = "silver_pagamento",
-                     trips: str = "silver_viagem") -> DataFrame:
-    """Define the payer aggregate as a catalog view over published silver tables."""
-    sql = GOLD_VIEW_SQL.format(
+def gold_view_sql(payments: str = "silver_pagamento", trips: str = "silver_viagem") -> str:
+    """The payer aggregate as a query over two tables of a store."""
+    return GOLD_VIEW_SQL.format(
         pkey=_collation_sql("id_viagem"), agency=_collation_sql("nome_orgao_pagador"),
         tkey=_collation_sql("id_viagem"), mean=exact_mean_sql("sum(p.valor)", "count(p.valor)"),
-        payments=store.qualified(payments), trips=store.qualified(trips))
-    return store.create_view(GOLD_VIEW, sql)
+        payments=f"{{{payments}}}", trips=f"{{{trips}}}")
 
 
 def gold_payments_by_agency(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +75,10 @@ def gold_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish silver trips and payments, then read the payer view defined over them."""
     silver = layer(spark, folder, "raw_pagamento")
     store = TableStore(spark)
-    with store.release() as write:
+    with store.release(views={GOLD_VIEW: gold_view_sql()}) as write:
         write(silver.table("silver_viagem"), "silver_viagem")
         write(silver.table("silver_pagamento"), "silver_pagamento")
-    return define_gold_view(store)
+    return spark.table(store.qualified(GOLD_VIEW))
 
 
 def top_paying_agency(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,7 +133,7 @@ def rule_counts(silver: SilverLayer, tables: Iterable[str] = LOAD_TABLES, orphan
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All integrity and parse checks: violating rows per table and rule, orphans included."""
-    silver = layer(spark, folder)
+    silver = layer(spark, folder).store_trip_keys()
     report = rule_counts(silver)
     return TableStore(spark).write(report, "audit_data_quality")
 
@@ -151,7 +151,7 @@ def quarantine_rows(silver: SilverLayer, tables: Iterable[str] = LOAD_TABLES) ->
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The load's quarantine: each diverted raw row with the rules it breaks."""
-    stored = TableStore(spark).write(quarantine_rows(layer(spark, folder)), "quarantine")
+    stored = TableStore(spark).write(quarantine_rows(layer(spark, folder).store_trip_keys()), "quarantine")
     return stored.select("table", "id_viagem", "rules")
 
 

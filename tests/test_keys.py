@@ -42,3 +42,17 @@ def test_top_k_ties_go_to_smaller_label(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 3), ("d", None)], "l string, m int")
     assert [r.l for r in top_k(df, "m", 2, ["l"]).collect()] == ["c", "a"]
     assert [r.l for r in top_k(df, "m", 4, ["l"]).collect()] == ["c", "a", "b", "d"]
+
+
+def test_dense_index_plan_and_input(spark):
+    """Rows are dealt from stored files, and offsets are a table, however many partitions there are."""
+    sizes = []
+    for partitions in (3, 40):
+        df = spark.range(200).repartition(partitions).selectExpr("id % 7 AS m")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        numbered = dense_index(df, ["m"], "i")
+        sizes.append(len(numbered._jdf.queryExecution().analyzed().toString()))
+        assert sorted(r.i for r in numbered.collect()) == list(range(1, 201))
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert abs(sizes[0] - sizes[1]) < 40  # only the numbers of columns may be longer
+    assert dense_index(spark.range(0), ["id"], "i").collect() == []

@@ -85,3 +85,76 @@ def test_a_release_changes_all_its_tables_or_none(spark, tmp_path):
         with store.release(append=True) as write:
             write(spark.range(n), "log")
     assert TableStore(spark, root, database).read("log").count() == 3
+
+
+def test_failed_release_leaves_tables_and_view(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"), "failed_switch")
+    named = lambda: [[r[0] for r in spark.table(f"failed_switch.{name}").collect()] for name in ("a", "b", "sums")]
+    with store.release(views={"sums": "SELECT sum(x.id + y.id) AS total FROM {a} x JOIN {b} y"}) as write:
+        write(spark.range(1, 2), "a")
+        write(spark.range(2, 3), "b")
+    assert named() == [[1], [2], [3]]
+
+    point, fails = TableStore._point, []
+
+    def failing(self, name, folders):
+        if name in fails:
+            fails.remove(name)  # once, so not when the catalog is put back
+            raise RuntimeError("made to fail")
+        point(self, name, folders)
+
+    monkeypatch.setattr(TableStore, "_point", failing)
+    for last in ("b", "c"):
+        fails.append(last)
+        with pytest.raises(RuntimeError, match="made to fail"):
+            with TableStore(spark, store.root, store.database).release() as write:
+                write(spark.range(10, 11), "a")
+                write(spark.range(20, 21), last)
+        assert named() == [[1], [2], [3]]
+        assert not spark.catalog.tableExists("failed_switch.c")
+        assert [r[0] for r in TableStore(spark, store.root, store.database).read("a").collect()] == [1]
+
+    later = TableStore(spark, store.root, store.database)  # views follow releases of later sessions
+    later.write(spark.range(5, 6).selectExpr("id", "'x' AS added"), "a")
+    assert named() == [[5], [2], [7]]
+
+
+def test_view_readers_see_one_release(spark, tmp_path):
+    import threading
+
+    store = TableStore(spark, str(tmp_path / "store"), "read_while_switched")
+    seen, failures, done = set(), [], threading.Event()
+
+    def publish(n):
+        with store.release(views={"both": "SELECT x.id AS a, y.id AS b FROM {a} x JOIN {b} y"}) as write:
+            write(spark.range(n, n + 1), "a")
+            write(spark.range(n, n + 1), "b")
+
+    def read():
+        while not done.is_set():
+            try:
+                seen.update((r.a, r.b) for r in spark.table("read_while_switched.both").collect())
+            except Exception as failure:
+                failures.append(failure)
+
+    publish(0)
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(1, 6):
+        publish(n)
+    done.set()
+    reader.join()
+    assert not failures and len(seen) > 1 and all(a == b for a, b in seen)
+
+
+def test_child_tables_stage_only_trip_keys(spark, tmp_path, monkeypatch):
+    from spendtrail.operators.silver import KEY, SilverLayer
+    from spendtrail.plans.load import silver_payments
+
+    staged, keep = {}, SilverLayer._stored
+    monkeypatch.setattr(SilverLayer, "_stored", staticmethod(lambda df, name: staged.setdefault(name, keep(df, name))))
+    folder = write_raw(spark, tmp_path / "raw", TABLES)
+    assert silver_payments(spark, folder).count() > 0
+    assert set(staged) == {"trip-keys", "checked-raw_pagamento"} and staged["trip-keys"].columns == [KEY]
+    kept = staged["checked-raw_pagamento"].where("_row_ok").select("`raw:valor`").distinct().collect()
+    assert [tuple(r) for r in kept] == [(None,)]
