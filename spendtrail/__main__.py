@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from spendtrail.plans import approx, gold, legs, load, payments, quality, questions, tickets, trips, upsert
+from spendtrail.plans import approx, audits, gold, legs, load, payments, quality, questions, tickets, trips, upsert
 
-MODULES = (gold, questions, load, trips, payments, legs, tickets, quality, approx, upsert)
+MODULES = (audits, gold, questions, load, trips, payments, legs, tickets, quality, approx, upsert)
 
 
 def report_names() -> list[str]:

@@ -85,8 +85,7 @@ class SilverLayer:
         self._trips_override = trips
         self.reuse = reuse
         self._checked: dict[str, DataFrame] = {}
-        tune_for_validation(raw["raw_viagem"].sparkSession if "raw_viagem" in raw
-                            else next(iter(raw.values())).sparkSession)
+        tune_for_validation(getattr(raw, "spark", None) or next(iter(raw.values())).sparkSession)
 
     @staticmethod
     def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -186,6 +185,12 @@ class SilverLayer:
         clean = typed_rows(self.raw[table], spec).filter(F.col(ROW_OK))
         return clean.join(self.trip_keys, KEY, "left_semi").select(KEY, *spec.names)
 
+    def checked_alone(self, table: str) -> DataFrame:
+        """Every row of a child table, orphans too, with ``_k`` and ``_row_ok``,
+        which here ignores repeated leg numbers: for totals by trip, which find
+        their trip in one join."""
+        return typed_rows(self.raw[table], SPECS[table]).select(KEY, *SPECS[table].names, ROW_OK)
+
     @property
     def payments(self) -> DataFrame:
         return self.child("raw_pagamento")

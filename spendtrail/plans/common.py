@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendtrail.functions.text import collated_key
 from spendtrail.operators.silver import KEY, SilverLayer
+from spendtrail.operators.validate import ROW_OK
 from spendtrail.schemas import LOAD_TABLES, SPECS
 from spendtrail.sinks.tables import TableStore
 from spendtrail.sources.tables import read_raw
@@ -30,6 +32,9 @@ class PublishedLayer(SilverLayer):
     def child(self, table: str) -> DataFrame:
         return self._published(table).select(KEY, *SPECS[table].names)
 
+    def checked_alone(self, table: str) -> DataFrame:
+        return self.child(table).withColumn(ROW_OK, F.lit(True))
+
     def keyed(self, table: str) -> DataFrame:
         return self._published(table)
 

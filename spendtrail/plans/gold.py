@@ -9,15 +9,18 @@ non-null amounts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendtrail.functions.stats import exact_mean_sql
 from spendtrail.operators.grouping import distinct_count, grouped, mean, rows, total
 from spendtrail.operators.keys import top_k
-from spendtrail.operators.silver import KEY
+from spendtrail.operators.silver import KEY, SilverLayer
+from spendtrail.operators.validate import ROW_OK
 from spendtrail.plans.common import layer
 from spendtrail.sinks.tables import TableStore
 
 GOLD_TABLE = "gold_pagamentos_por_orgao"
+FACTS_TABLE = "gold_fatos_viagem"
 GOLD_VIEW = "vw_gold_pagamentos_por_orgao"
 GOLD_COLUMNS = ["orgao_pagador", "qtd_viagens", "qtd_pagamentos", "valor_total_pago",
                 "valor_medio_pagamento"]
@@ -81,6 +84,33 @@ def gold_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(store.qualified(GOLD_VIEW))
 
 
+def trip_facts(silver: SilverLayer) -> DataFrame:
+    """One row per silver trip, with totals of its legs, tickets and payments.
+
+    Children are added up by trip before they are joined, so they neither multiply
+    each other nor need to be told from orphans first: each table is shuffled by
+    trip, in most cases once, and already summed up as far as one task can."""
+    money = lambda column: F.coalesce(F.col(column), F.lit(0).cast("decimal(10,2)"))
+    ok = lambda table: silver.checked_alone(table).where(ROW_OK)
+    number = "sequencia_trecho"
+    numbered = silver.checked_alone("raw_trecho").groupBy(KEY, number).agg(
+        F.count("*").alias("all"), F.count(F.when(F.col(ROW_OK), 1)).alias("legs"), F.sum(F.when(F.col(ROW_OK), F.col("numero_diarias"))).alias("days"))
+    legs = numbered.where(F.col(number).isNull() | (F.col("all") == 1)).groupBy(KEY).agg(F.sum("legs").alias("qtd_trechos"), F.sum("days").alias("numero_diarias"))
+    tickets = ok("raw_passagem").groupBy(KEY).agg(F.count("*").alias("qtd_bilhetes"), F.sum(money("valor_passagem") + money("taxa_servico")).alias("valor_bilhetes"))
+    payments = ok("raw_pagamento").groupBy(KEY).agg(F.count("*").alias("qtd_pagamentos"), F.sum("valor").alias("valor_pago"))
+    facts = silver.trips.select(KEY, "id_viagem", "nome_orgao_superior", "data_inicio", "duracao_dias", "valor_total")
+    for totals in (legs, tickets, payments):
+        facts = facts.join(totals, KEY, "left")
+    zero = lambda name, dtype: F.coalesce(F.col(name), F.lit(0)).cast(dtype).alias(name)
+    return facts.select("id_viagem", "nome_orgao_superior", "data_inicio", "duracao_dias", "valor_total", zero("qtd_trechos", "bigint"), zero("numero_diarias", "decimal(20,2)"),
+                        zero("qtd_bilhetes", "bigint"), zero("valor_bilhetes", "decimal(21,2)"), zero("qtd_pagamentos", "bigint"), zero("valor_pago", "decimal(20,2)"))
+
+
+def gold_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One analysis-ready row per trip: its cost next to totals of its legs, tickets and payments; stored by full overwrite."""
+    return TableStore(spark).write(trip_facts(layer(spark, folder)), FACTS_TABLE)
+
+
 def top_paying_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Question 7: the paying agency that paid the most, with its gold row."""
     silver = layer(spark, folder, "raw_pagamento")

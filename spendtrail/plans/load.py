@@ -14,15 +14,17 @@ Two modes:
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendtrail.operators.silver import ORPHAN, SilverLayer
 from spendtrail.operators.validate import ROW_OK
 from spendtrail.plans.common import layer
 from spendtrail.plans.quality import quarantine_rows, rule_counts
-from spendtrail.schemas import LOAD_TABLES, SPECS
+from spendtrail.schemas import LOAD_TABLES, SPECS, raw_schema
 from spendtrail.session import warehouse_path
 from spendtrail.sinks.tables import TableStore
 
@@ -137,26 +139,29 @@ def silver_legs(spark: SparkSession, folder: str) -> DataFrame:
     return _load_table(spark, folder, "raw_trecho")
 
 
-def create_layers(spark: SparkSession, store: TableStore, reset: bool = False) -> DataFrame:
+def silver_schema(raw_table: str) -> StructType:
+    """Columns and types of a silver table, its key first."""
+    types = {"text": "string", "amount": "decimal(10,2)", "date": "date", "sequence": "int"}
+    spec = SPECS[raw_table]
+    columns = [f"{f.name} {types[f.kind]}" for f in spec.fields]
+    columns = [f"{spec.surrogate_key} bigint", *columns] if spec.surrogate_key else [*columns, "valor_total decimal(12,2)", "duracao_dias int"]
+    return StructType.fromDDL(", ".join(columns))
+
+
+def create_layers(spark: SparkSession, store: TableStore, reset: bool = False, raw: Mapping[str, StructType] | None = None) -> DataFrame:
     """Create the raw and silver tables of a store as empty, typed tables.
 
-    Existing tables are kept unless ``reset`` is set, which replaces them with
-    empty ones.  Returns the catalog listing of the store's database."""
-    from spendtrail.operators.silver import SilverLayer
-    from spendtrail.schemas import raw_schema
-    empty_raw = {t: spark.createDataFrame([], raw_schema(t)) for t in LOAD_TABLES}
-    layouts = {t: df for t, df in empty_raw.items()}
-    silver = SilverLayer(empty_raw)
-    layouts.update({name: silver.child(raw).drop("_k") if raw != "raw_viagem"
-                    else silver.table(name) for raw, name in SILVER_TABLES.items()})
-    for raw, name in SILVER_TABLES.items():
-        if raw != "raw_viagem":
-            spec = SPECS[raw]
-            layouts[name] = layouts[name].select(F.lit(None).cast("bigint").alias(spec.surrogate_key), *spec.names)
+    ``raw`` gives each raw table's layout, by default that of the exports; its
+    columns are kept as text, whatever their type.  Existing tables are kept unless
+    ``reset`` is set, which replaces them with empty ones.  Returns the catalog
+    listing of the store's database."""
+    raw = raw or {table: raw_schema(table) for table in LOAD_TABLES}
+    layouts = {name: StructType([StructField(f.name, StringType()) for f in schema]) for name, schema in raw.items()}
+    layouts.update({SILVER_TABLES[name]: silver_schema(name) for name in raw})
     with store.release() as write:
-        for name, df in layouts.items():
+        for name, schema in layouts.items():
             if reset or not store.has(name):
-                write(df.limit(0), name)
+                write(spark.createDataFrame([], schema), name)
     return spark.sql(f"SHOW TABLES IN `{store.database}`")
 
 
@@ -164,19 +169,22 @@ def fresh_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Set up the database ``viagens_setup``, which is this job's own, afresh and describe it.
 
     The database and all its tables are dropped, then the raw tables (columns as
-    in ``folder``) and the silver tables are created, empty and typed.  Returns
-    one row per table and column, as the catalog has them, with the table's
-    number of rows."""
+    the files in ``folder`` have them) and the silver tables are created, empty and
+    typed.  Returns one row per table and column, as the catalog has them, with the
+    table's number of rows."""
     database = "viagens_setup"
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
     store = TableStore(spark, warehouse_path(spark, "viagens_setup_tables"), database)  # dropping the database leaves these files
-    create_layers(spark, store, reset=True)
-    rows = []
+    given = {table: spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema for table in LOAD_TABLES}
+    create_layers(spark, store, reset=True, raw=given)
+    described = []
     for table in [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]:
         df = spark.table(store.qualified(table))
-        count = df.count()
-        rows += [(table, i, f.name, f.dataType.simpleString(), count) for i, f in enumerate(df.schema.fields, 1)]
-    return spark.createDataFrame(rows, "tabela string, posicao int, coluna string, tipo string, linhas bigint")
+        columns = F.array(*[F.struct(F.lit(i).alias("posicao"), F.lit(f.name).alias("coluna"), F.lit(f.dataType.simpleString()).alias("tipo"))
+                            for i, f in enumerate(df.schema.fields, 1)])
+        rows = df.agg(F.count(F.lit(1)).alias("linhas"))
+        described.append(rows.select(F.lit(table).alias("tabela"), F.inline(columns), "linhas"))
+    return reduce(DataFrame.unionByName, described)
 
 
 def check_published_silver(store: TableStore) -> DataFrame:

@@ -7,12 +7,16 @@ Cut-offs plan as a bounded top-k (only k rows per task reach the final merge).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.operators.grouping import grouped, mean, rows, total
 from spendtrail.operators.keys import competition_rank, top_k
 from spendtrail.plans.common import layer
+from spendtrail.plans.gold import GOLD_TABLE
+from spendtrail.sinks.tables import TableStore
 
 
 def cost_by_agency(trips: DataFrame) -> DataFrame:
@@ -98,3 +102,28 @@ def legs_by_destination_state(spark: SparkSession, folder: str) -> DataFrame:
     """Question 6 without a cut-off: every destination state, legs and rank."""
     return competition_rank(legs_by_state(layer(spark, folder, "raw_trecho").legs), "qtd_trechos",
                             "posicao")
+
+
+def questions_report(spark: SparkSession, store: TableStore) -> DataFrame:
+    """All seven business questions, answered from the tables that a run published.
+
+    One row per answer: the question's number, the answer's place from 1, its
+    label, and its amount and count where it has them.  All tables are those of
+    the store's last release when it was opened."""
+    paid = store.read(GOLD_TABLE)
+    questions = [  # answers, their label, amount, count and the column that ranks them
+        (top_agencies_by_cost(spark, store), "orgao", "custo_total", None, "custo_total"),
+        (top_destinations_by_avg_cost(spark, store), "destinos", "custo_medio", "qtd_viagens", "custo_medio"),
+        (longest_costed_trip(spark, store), "id_viagem", "valor_total", "duracao_dias", "duracao_dias"),
+        (top_payment_type_by_avg(spark, store), "tipo_pagamento", "valor_medio", "qtd_pagamentos", "valor_medio"),
+        (top_transport_mode(spark, store), "meio_transporte", None, "qtd_trechos", "qtd_trechos"),
+        (top_destination_state(spark, store), "destino_uf", None, "qtd_trechos", "qtd_trechos"),
+        (top_k(paid, "valor_total_pago", 1, ["orgao_pagador"]), "orgao_pagador", "valor_total_pago", "qtd_pagamentos", "valor_total_pago")]
+    parts = []
+    for number, (answers, label, amount, count, metric) in enumerate(questions, 1):
+        value = (F.col(amount) if amount else F.lit(None)).cast("decimal(26,6)")
+        quantity = (F.col(count) if count else F.lit(None)).cast("bigint")
+        row = F.struct(F.col(metric).isNull().alias("last"), (-F.col(metric)).alias("metric"), F.col(label).alias("rotulo"), value.alias("valor"), quantity.alias("quantidade"))
+        ranked = answers.agg(F.sort_array(F.collect_list(row)).alias("rows")).select(F.posexplode("rows").alias("place", "row"))  # a handful of rows
+        parts.append(ranked.select(F.lit(number).alias("pergunta"), (F.col("place") + 1).alias("posicao"), "row.rotulo", "row.valor", "row.quantidade"))
+    return reduce(DataFrame.unionByName, parts)

@@ -14,14 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail.schemas import raw_schema
+from spendtrail.sources.zipcsv import list_archives, read_plain_csv
 
-CSV_OPTIONS = {
+# Spark's own reader, for files it may split.
+LINE_OPTIONS = {
     "sep": ";",
     "header": "true",
     "encoding": "ISO-8859-1",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -31,29 +32,18 @@ CSV_OPTIONS = {
 }
 
 
-def csv_options(multiline: bool = True) -> dict[str, str]:
-    """Reader options; ``multiline=False`` lets Spark split large files for
-    feeds known to hold no quoted line breaks."""
-    return {**CSV_OPTIONS, "multiLine": "true" if multiline else "false"}
-
-
-def read_export_csv(spark: SparkSession, paths: str | Sequence[str], table: str,
-                    multiline: bool = True, exact_line_breaks: bool = False) -> DataFrame:
+def read_export_csv(spark: SparkSession, paths: str | Sequence[str], table: str, one_line_rows: bool = False) -> DataFrame:
     """All-text raw table ``table`` from CSV export files, bound by position.
 
-    Spark's reader turns a CR LF inside a quoted field into LF; with
-    ``exact_line_breaks`` the files (``paths`` then lists or globs files) are
-    parsed by the export reader of ``sources.zipcsv`` instead, which keeps them."""
-    if exact_line_breaks:
-        from spendtrail.sources.zipcsv import list_archives, read_plain_csv
-        files = [paths] if isinstance(paths, str) else list(paths)
-        listed = [f for p in files for f in list_archives(spark, p, "*")]
-        return read_plain_csv(spark, listed, table)
-    reader = spark.read.options(**csv_options(multiline)).schema(raw_schema(table))
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    return df.fillna("")
+    ``paths`` are files, folders or glob patterns.  Each file is read by one task,
+    since a line break can be part of a text.  For exports known to hold none,
+    ``one_line_rows`` lets Spark split large files."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if one_line_rows:
+        return spark.read.options(**LINE_OPTIONS).schema(raw_schema(table)).csv(paths).fillna("")
+    return read_plain_csv(spark, [file for path in paths for file in list_archives(spark, path, "*")], table)
 
 
 def raw_csv_read(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Trip records from plain CSV exports (the trip layout), every field as written."""
-    return read_export_csv(spark, paths, "raw_viagem", exact_line_breaks=True)
+    return read_export_csv(spark, paths, "raw_viagem")

@@ -46,6 +46,35 @@ def opened(path: str):
     return io.BufferedReader(files.open_input_file(path), READ_BYTES)
 
 
+def csv_batches(raw, names: Sequence[str], where: str):
+    """Rows of an open CSV file as Arrow batches; ``where`` names it in errors."""
+    import csv
+    import io
+    import sys
+
+    import pyarrow as pa
+
+    csv.field_size_limit(sys.maxsize)  # a text may be longer than the parser's default limit
+
+    def batch(rows):
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(len(names))], names=list(names))
+
+    rows = csv.reader(io.TextIOWrapper(raw, encoding="iso-8859-1", newline=""), delimiter=";", quotechar='"', doublequote=True)
+    next(rows, None)  # header: names are ignored, columns bind by position
+    pending = []
+    for row in rows:
+        if not row:
+            continue
+        if len(row) != len(names):
+            raise ValueError(f"{where}: line {rows.line_num} has {len(row)} fields, expected {len(names)}")
+        pending.append(row)
+        if len(pending) >= BATCH_ROWS:
+            yield batch(pending)
+            pending = []
+    if pending:
+        yield batch(pending)
+
+
 class ZipMemberReader(DataSourceReader):
     def __init__(self, options: dict, columns: list[str]):
         self.archives = json.loads(options["archives"])
@@ -57,53 +86,25 @@ class ZipMemberReader(DataSourceReader):
 
     def read(self, partition):
         import csv
-        import io
-        import sys
         import zipfile
         import zlib
 
-        import pyarrow as pa
-
-        archive, member, names = partition.value, self.member, self.columns
-        width = len(names)
-        csv.field_size_limit(sys.maxsize)  # a text may be longer than the parser's default limit
-
-        def batch(rows):
-            arrays = [pa.array([r[i] for r in rows], pa.string()) for i in range(width)]
-            return pa.RecordBatch.from_arrays(arrays, names=names)
-
-        def parse(raw):
-            text = io.TextIOWrapper(raw, encoding="iso-8859-1", newline="")
-            rows = csv.reader(text, delimiter=";", quotechar='"', doublequote=True)
-            next(rows, None)  # header: names are ignored, columns bind by position
-            pending = []
-            for row in rows:
-                if not row:
-                    continue
-                if len(row) != width:
-                    raise ValueError(f"archive {archive}: member {member}: line {rows.line_num} has "
-                                     f"{len(row)} fields, expected {width}")
-                pending.append(row)
-                if len(pending) >= BATCH_ROWS:
-                    yield batch(pending)
-                    pending = []
-            if pending:
-                yield batch(pending)
-
+        archive, member = partition.value, self.member
+        where = f"archive {archive}: member {member}" if member else f"file {archive}"
         try:
             if not member:  # a plain CSV file
                 with opened(archive) as raw:
-                    yield from parse(raw)
+                    yield from csv_batches(raw, self.columns, where)
                 return
             with opened(archive) as packed, zipfile.ZipFile(packed) as zf:
                 try:
                     info = zf.getinfo(member)
                 except KeyError:
-                    raise ValueError(f"archive {archive}: member {member} is missing") from None
+                    raise ValueError(f"{where} is missing") from None
                 with zf.open(info) as raw:
-                    yield from parse(raw)
+                    yield from csv_batches(raw, self.columns, where)
         except (zipfile.BadZipFile, zlib.error, EOFError, OSError, csv.Error) as err:
-            raise ValueError(f"archive {archive}: member {member} cannot be read: {err}") from err
+            raise ValueError(f"{where} cannot be read: {err}") from err
 
 
 class ZipCsvDataSource(DataSource):

@@ -9,10 +9,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from spendtrail.plans import gold, ingest, legs, load, payments, quality, questions, tickets, trips, upsert
+from spendtrail.plans import audits, gold, ingest, legs, load, payments, quality, questions, tickets, trips, upsert
 from spendtrail.plans.sql import expected_queries
 
-MODULES = [gold, questions, load, trips, payments, legs, tickets, quality, upsert, ingest]
+MODULES = [audits, gold, questions, load, trips, payments, legs, tickets, quality, upsert, ingest]
 RAW = ("raw_viagem", "raw_trecho", "raw_passagem", "raw_pagamento", "raw_viagem_delta")
 EXPECTED = expected_queries()
 

@@ -4,15 +4,15 @@ import inspect
 
 import pytest
 
-from spendtrail.plans import approx, gold, legs, load, payments, quality, questions, tickets, trips, upsert
+from spendtrail.plans import approx, audits, gold, legs, load, payments, quality, questions, tickets, trips, upsert
 
-MODULES = [gold, questions, load, trips, payments, legs, tickets, quality, approx, upsert]
+MODULES = [audits, gold, questions, load, trips, payments, legs, tickets, quality, approx, upsert]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 # Queries that publish tables or stage data run jobs while they are built; their
 # returned frames read stored results, so their plans say little.
 WRITES = {"gold_payments_by_agency", "gold_view", "silver_build", "silver_load_strict", "data_quality_summary",
           "quarantined_rows", "silver_trips_upsert", "gold_after_upsert", "silver_trips", "silver_tickets",
-          "silver_payments", "silver_legs", "fresh_layers"}
+          "silver_payments", "silver_legs", "fresh_layers", "gold_trip_facts"}
 
 
 def reports():

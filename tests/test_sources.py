@@ -117,11 +117,10 @@ def test_quoting_cases_identical_in_csv_and_zip(spark, tmp_path):
     from_zip = [list(r) for r in read_zip_member(spark, [str(tmp_path / "q.zip")], "2025_Pagamento.csv",
                                                  "raw_pagamento").collect()]
     assert from_zip == rows
-    # Spark's CSV reader normalises a CR LF inside quotes to LF; the exact path keeps it.
-    assert from_csv == [[v.replace("\r\n", "\n") for v in rows[0]]]
-    exact = [list(r) for r in read_export_csv(spark, str(tmp_path / "q.csv"), "raw_pagamento",
-                                              exact_line_breaks=True).collect()]
-    assert exact == rows
+    assert from_csv == rows
+    one_line = [[v.replace("\r\n", " ") for v in rows[0]]]
+    write_csv(tmp_path / "lines.csv", one_line)
+    assert [list(r) for r in read_export_csv(spark, str(tmp_path / "lines.csv"), "raw_pagamento", one_line_rows=True).collect()] == one_line
 
 
 def test_archives_of_one_name_and_long_fields_all_load(spark, tmp_path):

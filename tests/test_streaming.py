@@ -74,3 +74,19 @@ def test_quality_counts_follow_the_trip(spark, tmp_path):
     assert counts([("1", "A")], [("1", "1", "Bahia")], [("1", "DIÁRIAS", "1,00")]) == []
     assert counts([], [("1", "01", "Acre"), ("7", "1", "Acre")], [("1", "DIÁRIAS", "x")]) == [
         ("raw_pagamento", "invalid_amount", 1), ("raw_trecho", "orphan", 1), ("raw_trecho", "repeated_sequence", 2)]
+
+
+def test_csv_stream_keeps_text_over_restarts(spark, tmp_path):
+    from spendtrail.sinks.tables import TableStore
+    from spendtrail.streaming.ingest import start_raw_ingest
+
+    landing, store = tmp_path / "landing", TableStore(spark, str(tmp_path / "store"), "csv_stream")
+    (landing / "raw_pagamento").mkdir(parents=True)
+    expected = []
+    for day in range(3):  # made-up files; the stream is stopped and started between them
+        row = [f"{day}", 'a "b"; c', "x\r\ny\n", *[""] * 6, f"{day},00"]
+        quoted = ";".join('"' + v.replace('"', '""') + '"' for v in row)
+        (landing / "raw_pagamento" / f"day {day}.csv").write_bytes((";".join("h" * 10) + "\r\n" + f"{quoted}\r\n" * 2).encode("iso-8859-1"))
+        expected += [row, row]
+        start_raw_ingest(spark, str(landing), "raw_pagamento", store, str(tmp_path / "checkpoint")).awaitTermination()
+        assert sorted(list(r) for r in store.read("raw_pagamento").collect()) == expected
