@@ -53,10 +53,12 @@ def _rest(random: Random) -> str:
 
 def _main(random: Random) -> str:
     extra = ["<blockquote><p>We waited for this.</p></blockquote>", "<table><tr><td>Flour</td><td>500 g</td></tr></table>", "<pre>mm = volume / area</pre>",
-             "<figure><figcaption>A gauge on a post.</figcaption></figure>", "<ol><li>Knead.</li><li>Rest.</li></ol>", "<dl><dt>Saddle</dt><dd>Level.</dd></dl>"]
+             "<figure><figcaption>A gauge on a post.</figcaption></figure>", "<ol><li>Knead.</li><li>Rest.</li></ol>", "<dl><dt>Saddle</dt><dd>Level.</dd></dl>",
+             f"<ul>{''.join(f'<li><a>{random.choice(SENTENCES[:5])}</a></li>' for _ in range(random.randint(2, 4)))}</ul>"]
     parts = [_blocks(random, random.randint(1, 5)), *random.sample(extra, random.randint(0, 2)), *(_rest(random) for _ in range(random.choice([0, 0, 1, 2, 4, 8, 12])))]
     random.shuffle(parts)
-    return f"<h1>{random.choice(SENTENCES)}</h1>" + "".join(parts)
+    title = f"<h1>{random.choice(SENTENCES)}</h1>" if random.random() < 0.6 else ""
+    return title + "".join(parts)
 
 
 def labelled_pages(n: int = 600, seed: int = 1) -> Iterator[str]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from html.parser import HTMLParser
 
@@ -38,6 +38,7 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"})}
+ANY_BLOCK = "*"
 _WORD = re.compile("[a-z]+")
 
 
@@ -72,6 +73,7 @@ class PageTree(HTMLParser):
         self.nodes = [Node(-1, "body", (), None)]
         self.blocks: list[tuple[int, list[str]]] = []
         self._open: list[tuple[str, int]] = [("body", 0)]  # tags and the block each lies in
+        self._places: dict[str, list[int]] = defaultdict(list)  # where in ``_open`` each tag stands, blocks also under ANY_BLOCK
         self._hidden = self._links = 0
         self._new_block = True
         self.feed(html)
@@ -97,32 +99,44 @@ class PageTree(HTMLParser):
             words = _WORD.findall(f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}".lower())
             self.nodes.append(Node(at, tag, words, _label(named)))
             at, self._new_block = len(self.nodes) - 1, True
+        self._places[tag].append(len(self._open))
+        if tag in BLOCKS:
+            self._places[ANY_BLOCK].append(len(self._open))
         self._open.append((tag, at))
         self._hidden += tag in HIDDEN
         self._links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # a slash closes void elements only
+        """A slash ends drawings and whatever else is written as in XML, but not blocks."""
+        if tag in BLOCKS or tag in VOID:
+            self.handle_starttag(tag, attrs)
+        elif tag not in IN_HEAD:
+            self._end_head()
 
     def handle_endtag(self, tag):
-        self._close_open({tag}, BLOCKS if tag not in BLOCKS and tag not in HIDDEN else ())
+        self._close_open({tag}, () if tag in BLOCKS or tag in HIDDEN else (ANY_BLOCK,))
 
     def _end_head(self):
         if self._open[-1][0] == "head":
             self._close_open({"head"}, ())
 
+    def _innermost(self, tags) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=0)
+
     def _close_open(self, tags, barriers):
-        """End the innermost open element among ``tags`` and all inside it."""
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] in tags:
-                for tag, _ in self._open[i:]:
-                    self._hidden -= tag in HIDDEN
-                    self._links -= tag == "a"
-                    self._new_block |= tag in BLOCKS
-                del self._open[i:]
-                return
-            if self._open[i][0] in barriers:
-                return
+        """End the innermost open element among ``tags`` and all inside it, unless
+        one of ``barriers`` lies between."""
+        start = self._innermost(tags)
+        if not start or start < self._innermost(barriers):
+            return
+        for tag, _ in self._open[start:]:
+            self._hidden -= tag in HIDDEN
+            self._links -= tag == "a"
+            self._new_block |= tag in BLOCKS
+            self._places[tag].pop()
+            if tag in BLOCKS:
+                self._places[ANY_BLOCK].pop()
+        del self._open[start:]
 
     def handle_data(self, data):
         if data.strip():

@@ -142,3 +142,34 @@ def test_pipeline_stages(spark, tmp_path):
         kept = spark.read.parquet(f"{tmp_path}/stage{i}")
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(kept)
     assert kept.count() and kept.where("copies < 1").isEmpty()
+
+
+TEXTS = "".join(f"<p>Paragraph {i} tells at some length about the ferry and the pier.</p>" for i in range(5))
+LINKS = "<ul><li><a>A first link</a></li><li><a>A second link</a></li></ul>"
+
+
+@pytest.mark.parametrize("html, blocks", [
+    (f'<article><h1>Title</h1><svg class="i"/>{TEXTS}</article>', 6), (f'<article><iframe src="x"/>{TEXTS}</article>', 5),
+    (f"<article>{TEXTS}{LINKS}</article>", 7), (f"<nav>{LINKS}</nav><article>{TEXTS}{LINKS}</article><footer>Imprint</footer>", 7)])
+def test_no_main_text_is_lost(html, blocks):
+    assert len(main_text.MainTextModel().main_text(html).split("\n\n")) == blocks
+
+
+def test_marginals_equal_enumeration():
+    from itertools import product
+    from math import exp, log
+
+    model = main_text.MainTextModel()
+    nodes = main_text.PageTree("<div class=post><h1>One two</h1><ul><li><a>Three</a></li></ul></div><footer>Four</footer>").nodes
+    weights = {}
+    for labels in product((False, True), repeat=len(nodes)):
+        total = sum(model.evidence.get(f, 0.0) for node, main in zip(nodes, labels) if main for f in node.features())
+        total += sum(model.given.get(node.kind(), model.given[None])[labels[node.parent]][main] for node, main in zip(nodes[1:], labels[1:]))
+        weights[labels] = exp(total)
+    expected = [log(sum(w for x, w in weights.items() if x[i]) / sum(w for x, w in weights.items() if not x[i])) for i in range(len(nodes))]
+    assert model.marginals(nodes) == pytest.approx(expected)
+
+
+def test_many_open_elements():
+    page = main_text.PageTree("<p><table><tr><td>" + "<div>" * 50_000 + "text" + "</b>" * 50_000)
+    assert len(page.nodes) == 50_004 + 1 and "".join(page.blocks[-1][1]) == "text"
