@@ -36,6 +36,7 @@ MAX_DISTANCE = 23.5
 MEDIAN_DISTANCE = 3.357
 MAX_STEPS = 12
 _BINS_PER_E = 16
+PARTS = 16
 
 #: The statistics, and the spread below which differences do not count.
 FEATURES = {"word_length": 0.06, "symbols": 0.06, "repeated_lines": 0.15, "repeated_words": 0.15}
@@ -48,7 +49,8 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words inside windows of three that occur more
     than once in the text.  Windows are sorted by hash with their position in
     the low bits of the same number, so equal ones become neighbours without
-    leaving the row.  Null and empty texts have no words.
+    leaving the row; neighbours count as equal when their words are.  Null and
+    empty texts have no words.
     """
     text, blank = text_or_empty(), f"[{SPACES}]+"
     trimmed = F.btrim(text, F.lit(SPACES))
@@ -67,10 +69,12 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     df = df.withColumn("_windows", F.expr("""
         if(n_words < 3, cast(array() as array<bigint>), sort_array(transform(sequence(0, cast(n_words as int) - 3),
             i -> shiftleft(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)), _bits) | i)))"""))
-    df = df.withColumn("_repeated", F.expr("""
+    place = "cast({} & (shiftleft(1L, _bits) - 1) as int)".format
+    same = lambda other: f"shiftright(x, _bits) = shiftright({other}, _bits) and " + " and ".join(
+        f"get(_words, {place('x')} + {k}) = get(_words, {place(other)} + {k})" for k in range(3))
+    df = df.withColumn("_repeated", F.expr(f"""
         sort_array(transform(
-            filter(_windows, (x, i) -> shiftright(x, _bits) = shiftright(get(_windows, i - 1), _bits)
-                                    or shiftright(x, _bits) = shiftright(get(_windows, i + 1), _bits)),
+            filter(_windows, (x, i) -> ({same("get(_windows, i - 1)")}) or ({same("get(_windows, i + 1)")})),
             x -> x & (shiftleft(1L, _bits) - 1)))"""))
     df = df.withColumn("n_repeat_words", F.expr("""
         aggregate(_repeated, named_struct('last', -3L, 'words', 0L),
@@ -141,10 +145,17 @@ def _start(rows: DataFrame) -> DataFrame:
     return _factored(groups)
 
 
+def _with_estimates(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows with their pool's estimate, of which there are ``PARTS`` copies, so that
+    no task gets all rows of a large pool when the estimates are too many to broadcast."""
+    part = F.pmod(F.xxhash64(*FEATURES), F.lit(PARTS)).cast("int")
+    return rows.withColumn("part", part).join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["pool", "part"])
+
+
 def _concentrated(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Centre and covariance of the nearest half of each pool."""
     names = list(FEATURES)
-    near = rows.join(groups, "pool").select("pool", "half", *names, F.floor(F.log(_distance() + 1e-6) * _BINS_PER_E).alias("bin"))
+    near = _with_estimates(rows, groups).select("pool", "half", *names, F.floor(F.log(_distance() + 1e-6) * _BINS_PER_E).alias("bin"))
     sums = {f"s{i}": F.sum(a) for i, a in enumerate(names)}
     sums |= {f"s{i}{j}": F.sum(F.col(a) * F.col(b)) for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])}
     bins = near.groupBy("pool", "half", "bin").agg(F.count("*").alias("size"), *[c.alias(k) for k, c in sums.items()])
@@ -173,7 +184,7 @@ def robust_pools(rows: DataFrame) -> DataFrame:
         if total is None or before is not None and total > before - 1e-3:
             break
         before = total
-    distances = rows.join(groups, "pool").select("pool", _distance().alias("distance"))
+    distances = _with_estimates(rows, groups).select("pool", _distance().alias("distance"))
     scale = distances.groupBy("pool").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
     return stored(groups.join(scale, "pool"), "quality-groups")
 
