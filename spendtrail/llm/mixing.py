@@ -50,36 +50,59 @@ def knapsack(budget: int, sizes: Sequence[int], counts: Sequence[int]) -> list[i
     return taken
 
 
+def _filled(left: int, sizes: np.ndarray, free: np.ndarray, unit: int = 1, shorten: bool = False) -> np.ndarray:
+    """How many of the ``free`` documents of each length fill ``left`` words, with
+    lengths counted in ``unit`` words: rounded up, or down to ``shorten`` them,
+    which can go beyond ``left`` by less than a unit for each document."""
+    scaled = sizes // unit if shorten else -(-sizes // unit)
+    fits, taken = np.flatnonzero((scaled > 0) & (scaled <= left // unit) & (free > 0)), np.zeros(len(sizes), np.int64)
+    if len(fits):
+        taken[fits] = knapsack(left // unit, scaled[fits].tolist(), free[fits].tolist())
+    return taken
+
+
+def _greedy(left: int, sizes: np.ndarray, free: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of each length, in ``order``, until the rest is small enough for an exact choice."""
+    taken = np.zeros(len(sizes), np.int64)
+    for i in order:
+        if left <= KNAPSACK_WORDS:
+            break
+        taken[i] = min(int(free[i]), left // int(sizes[i]), most)
+        left -= int(taken[i] * sizes[i])
+    return taken
+
+
 def chosen_counts(budget: int, sizes: np.ndarray, counts: np.ndarray, copies: int) -> np.ndarray:
     """How many times documents of each length are taken to add up to ``budget``
     words, which is less than all have, or nearly.
 
-    No more than one copy of each is taken unless the budget cannot be met
-    otherwise, as when most of a source is one long document; then up to
-    ``copies``.
+    Each length is taken in proportion first.  What is left is filled by several
+    choices: whole lengths in turn, and a knapsack over lengths in coarser units,
+    of which there are ``KNAPSACK_WORDS`` in the rest.  The last words of each are
+    filled by an exact knapsack, and the choice that comes nearest to the budget
+    is taken.  No more than one copy of each document is taken unless the budget
+    cannot be met otherwise, as when most of a source is one long document; then
+    up to ``copies``.
     """
     exact = counts * (budget / int((sizes * counts).sum()))
-    taken = np.floor(exact).astype(np.int64)
-    left = budget - int((taken * sizes).sum())
-    for i in np.argsort(taken - exact, kind="stable"):  # the largest fractions first
-        if left <= KNAPSACK_WORDS:
-            break
-        if taken[i] < counts[i] and sizes[i] <= left:
-            taken[i] += 1
-            left -= int(sizes[i])
+    start = np.floor(exact).astype(np.int64)
+    missed = lambda taken: abs(budget - int((taken * sizes).sum()))
+    best = np.zeros(len(sizes), np.int64)
     for most in (counts, counts * copies):
-        for i in np.argsort(-sizes, kind="stable"):
-            if left <= KNAPSACK_WORDS:
-                break
-            more = min(int(most[i] - taken[i]), left // int(sizes[i]))
-            taken[i] += more
-            left -= more * int(sizes[i])
-        fits = np.flatnonzero((sizes <= left) & (taken < most))
-        if left <= KNAPSACK_WORDS and len(fits):
-            more = np.array(knapsack(left, sizes[fits].tolist(), (most - taken)[fits].tolist()), np.int64)
-            taken[fits] += more
-            left -= int((more * sizes[fits]).sum())
-    return taken
+        left, free = budget - int((start * sizes).sum()), most - start
+        unit = left // KNAPSACK_WORDS + 1
+        once = _greedy(left, sizes, free, np.argsort(start - exact, kind="stable"), 1)
+        once += _greedy(left - int((once * sizes).sum()), sizes, free - once, np.argsort(-sizes, kind="stable"), budget)
+        for more in (once, _filled(left, sizes, free, unit), _filled(left, sizes, free, unit, shorten=True)):
+            taken = start + more
+            rest = budget - int((taken * sizes).sum())
+            if 0 < rest <= KNAPSACK_WORDS:
+                taken = taken + _filled(rest, sizes, most - taken)
+            if missed(taken) < missed(best):
+                best = taken
+        if missed(best) * KNAPSACK_WORDS <= budget:
+            break
+    return best
 
 
 def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:

@@ -153,3 +153,28 @@ def test_close_pairs_equal_brute_force():
     codes, groups = codes[order], groups[order]
     found = {(int(a), int(b)) for left, right in simhash.close_pairs(codes, groups, 2) for a, b in zip(left, right)}
     assert found == {(i, j) for j in range(len(codes)) for i in range(j) if groups[i] == groups[j] and int(codes[i] ^ codes[j]).bit_count() <= 2}
+
+
+def test_budget_of_long_documents_is_filled():
+    import random
+
+    import numpy as np
+
+    assert (mixing.chosen_counts(29146, np.array([14575, 29146, 47801]), np.array([1, 1, 1]), 1) == [0, 1, 0]).all()
+    draw = random.Random(8)
+    for _ in range(60):
+        sizes = draw.sample(range(9_000, 400_000), draw.randint(2, 11))
+        budget = draw.randint(max(sizes), sum(sizes) - 1)
+        sums = {0}
+        for size in sizes:
+            sums |= {total + size for total in sums}
+        found = mixing.chosen_counts(budget, np.array(sizes), np.ones(len(sizes), np.int64), 1)
+        assert found.max() <= 1
+        assert abs(budget - int((found * sizes).sum())) <= min(abs(budget - total) for total in sums if total <= budget) + len(sizes) * budget / 8192
+
+
+def test_repeated_words_of_a_long_text(spark):
+    words = " ".join(f"w{i:x}" for i in range(300_000))
+    given = spark.createDataFrame([(words,), (words + " w1 w2 w3",)], "text: string")
+    found = [r.n_repeat_words for r in quality_rules.text_statistics(given).orderBy("n_words").collect()]
+    assert found == [0, 6]
