@@ -37,15 +37,24 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "page_id: string, url: string, payload_bytes: bigint, payload_digest: string, record_type: string, refers_to: string"
 
 
+def _header_text(value: str | None) -> str | None:
+    """Text that fits a header line: line breaks and quotes escaped as in JSON."""
+    return None if value is None else json.dumps(value, ensure_ascii=False)[1:-1]
+
+
+def _plain_text(value: str | None) -> str | None:
+    return None if value is None else json.loads(f'"{value}"')
+
+
 def warc_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
     """A response record, or a revisit record that leaves the payload out."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Date": CAPTURED, "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
-        "WARC-Target-URI": None if url is None else json.dumps(url, ensure_ascii=False)[1:-1], "Page-ID": page_id,
+        "WARC-Target-URI": _header_text(url), "Page-ID": _header_text(page_id),
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
-        "WARC-Profile": refers_to and REVISIT, "Refers-To-Page-ID": refers_to,
+        "WARC-Profile": None if refers_to is None else REVISIT, "Refers-To-Page-ID": _header_text(refers_to),
         "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     head = "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None)
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -58,12 +67,13 @@ def parsed_record(record: bytes) -> dict:
     block = rest[: int(headers["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(dict(line.split(b": ", 1) for line in http.split(b"\r\n")[1:])[b"Content-Length"])
-    digest, kind, url = headers["WARC-Payload-Digest"].removeprefix("sha256:"), headers["WARC-Type"], headers.get("WARC-Target-URI")
+    digest, kind = headers["WARC-Payload-Digest"].removeprefix("sha256:"), headers["WARC-Type"]
+    page_id, url, refers_to = (_plain_text(headers.get(name)) for name in ("Page-ID", "WARC-Target-URI", "Refers-To-Page-ID"))
     if kind == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
-        raise ValueError(f"damaged record of page {headers.get('Page-ID')}")
+        raise ValueError(f"damaged record of page {page_id}")
     return {
-        "page_id": headers.get("Page-ID"), "url": None if url is None else json.loads(f'"{url}"'), "payload_bytes": size, "payload_digest": digest,
-        "record_type": kind, "refers_to": headers.get("Refers-To-Page-ID"), "payload": payload if kind == "response" else None}
+        "page_id": page_id, "url": url, "payload_bytes": size, "payload_digest": digest,
+        "record_type": kind, "refers_to": refers_to, "payload": payload if kind == "response" else None}
 
 
 def _written(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

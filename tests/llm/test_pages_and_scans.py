@@ -37,6 +37,18 @@ def test_archive_round_trip(spark, pages, tmp_path):
     assert {bytes(r.payload).decode() for r in records if r.record_type == "response"} == {html or "" for _, _, html in PAGE_ROWS}
 
 
+def test_archive_keeps_any_id(spark, tmp_path):
+    ids = ["a\r\nPage-ID: b", "", 'quoted "c": d', "\\n", None]
+    pages = spark.createDataFrame([(i, "u", LONG) for i in ids], "page_id: string, url: string, html: string")
+    found = web_archive.page_archive(spark, tables(spark, tmp_path, pages=pages)).collect()
+    assert {(r.page_id, r.record_type, r.refers_to) for r in found} == {(i, "revisit", "") if i != "" else ("", "response", None) for i in ids}
+
+
+def test_archive_of_no_pages(spark, tmp_path):
+    empty = spark.createDataFrame([], "page_id: bigint, url: string, html: string")
+    assert web_archive.page_archive(spark, tables(spark, tmp_path, pages=empty)).collect() == []
+
+
 def test_zip64_directories(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)  # as if the archive were too large for 32 bits
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
