@@ -3,11 +3,12 @@
 Each document gets a vector of statistics.  Per language and source, the
 minimum-covariance-determinant estimate finds the half of the documents that
 lie closest together and takes centre and covariance from them alone, so junk
-does not shape the measure it is judged by.  Sources with too few documents for
-an estimate are judged by that of their language, and small languages by that
-of the whole corpus.  A document is rejected if its Mahalanobis distance from
-that centre is too large and it lies on the bad side (more symbols, repeats or
-odd word lengths than the centre).
+does not shape the measure it is judged by.  Every estimate is blended with a
+wider one, as if some documents of the language had been added to the source and
+some of the corpus to the language: small sources are judged by their language,
+large ones by themselves, and nothing changes abruptly in between.  A document
+is rejected if its Mahalanobis distance from that centre is too large and it
+lies on the bad side (more symbols, repeats or odd word lengths than the centre).
 
 Everything is SQL functions.  A concentration step is one aggregation: rows are
 summed by pool and distance bin, and the nearest bins that hold half of a
@@ -28,13 +29,14 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
 
-#: Documents that a source or language needs for an estimate of its own.
-MIN_GROUP = 40
+#: Documents of the wider pool that count towards the estimate of a source or language.
+ADDED_DOCUMENTS = 100
 #: A chi-squared variable of four degrees of freedom exceeds this once in 10,000.
 MAX_DISTANCE = 23.5
 #: The median of that variable, used to scale distances.
 MEDIAN_DISTANCE = 3.357
-MAX_STEPS = 12
+#: A pool has settled when a step lowers the log determinant of its factor by less.
+SETTLED = 0.01
 _BINS_PER_E = 16
 PARTS = 16
 
@@ -102,91 +104,110 @@ def _distance() -> Column:
     return reduce(lambda a, b: a + b, [s * s for s in solved])
 
 
-def _factored(moments: DataFrame) -> DataFrame:
+def _names(letter: str) -> list[str]:
+    """The columns of a vector ``m`` or of the lower half of a matrix ``c`` or ``l``."""
+    n = range(len(FEATURES))
+    return [f"m{i}" for i in n] if letter == "m" else [f"{letter}{i}{j}" for i in n for j in range(i + 1)]
+
+
+def _factored(moments: DataFrame, floors: list[float]) -> DataFrame:
     """Cholesky factor ``l..`` of the covariance ``c..``, each feature's least spread added."""
     df = moments
-    for i, floor in enumerate(FEATURES.values()):
+    for i, floor in enumerate(floors):
         for j in range(i + 1):
             rest = reduce(lambda a, k: a - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), F.col(f"c{i}{j}"))
             df = df.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor**2) if i == j else rest / F.col(f"l{j}{j}"))
-    n = len(FEATURES)
-    return df.select("pool", "half", *[f"m{i}" for i in range(n)], *[f"l{i}{j}" for i in range(n) for j in range(i + 1)])
-
+    return df.select("pool", "n", *_names("m"), *_names("l"))
 
-def _pools(rows: DataFrame) -> DataFrame:
-    """Which pools the documents of each language and source take part in.
 
-    A source's documents in one language are a pool, a whole language is one, and
-    so is the corpus.  ``judges`` marks the first of these that has ``MIN_GROUP``
-    rows, or else the corpus.  Pools that judge no document are left out.
-    """
+def _pool(level: int) -> Column:
+    """The pool of a row: its source in its language, its whole language, or the corpus."""
     every = F.lit(None).cast("string")
-    pools = [F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
-             for level, (lang, source) in enumerate([(F.col("lang"), F.col("source")), (F.col("lang"), every), (every, every)])]
-    level = F.when(F.col("n") >= MIN_GROUP, 0).when(F.sum("n").over(Window.partitionBy("lang")) >= MIN_GROUP, 1).otherwise(2)
-    sources = rows.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("level", level)
-    members = stored(sources.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "level", F.explode(F.array(*pools)).alias("pool")), "quality-pools")
-    members = members.withColumn("judges", F.col("pool.level") == F.col("level")).drop("level")
-    return stored(members.join(members.where("judges").select("pool").distinct(), "pool", "left_semi"), "quality-pools")
-
-
-def _same_source(rows: DataFrame, pools: DataFrame) -> Column:
-    return rows["lang"].eqNullSafe(pools["_lang"]) & rows["source"].eqNullSafe(pools["_source"])
+    lang, source = F.col("lang") if level < 2 else every, F.col("source") if level < 1 else every
+    return F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
 
 
 def _start(rows: DataFrame) -> DataFrame:
     """Medians and quartile ranges per pool, as a first centre and a diagonal covariance."""
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, name in enumerate(FEATURES)]
-    groups = rows.groupBy("pool").agg(F.floor((F.count("*") + len(FEATURES) + 1) / 2).alias("half"), *quartiles)
+    groups = rows.groupBy("pool").agg(F.count("*").alias("n"), *quartiles)
     for i in range(len(FEATURES)):
         spread = (F.element_at(f"q{i}", 3) - F.element_at(f"q{i}", 1)) / 1.349
         groups = groups.withColumn(f"m{i}", F.element_at(f"q{i}", 2))
         groups = groups.withColumns({f"c{i}{j}": spread * spread if i == j else F.lit(0.0) for j in range(i + 1)})
-    return _factored(groups)
+    return _factored(groups, list(FEATURES.values()))
 
 
-def _with_estimates(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_estimates(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
     """Rows with their pool's estimate, of which there are ``PARTS`` copies, so that
     no task gets all rows of a large pool when the estimates are too many to broadcast."""
     part = F.pmod(F.xxhash64(*FEATURES), F.lit(PARTS)).cast("int")
-    return rows.withColumn("part", part).join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["pool", "part"])
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("part", part).join(copies, ["pool", "part"], how)
 
 
 def _concentrated(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Centre and covariance of the nearest half of each pool."""
     names = list(FEATURES)
-    near = _with_estimates(rows, groups).select("pool", "half", *names, F.floor(F.log(_distance() + 1e-6) * _BINS_PER_E).alias("bin"))
+    near = _with_estimates(rows, groups).select("pool", "n", *names, F.floor(F.log(_distance() + 1e-6) * _BINS_PER_E).alias("bin"))
     sums = {f"s{i}": F.sum(a) for i, a in enumerate(names)}
     sums |= {f"s{i}{j}": F.sum(F.col(a) * F.col(b)) for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])}
-    bins = near.groupBy("pool", "half", "bin").agg(F.count("*").alias("size"), *[c.alias(k) for k, c in sums.items()])
+    bins = near.groupBy("pool", "n", "bin").agg(F.count("*").alias("size"), *[c.alias(k) for k, c in sums.items()])
     inner = Window.partitionBy("pool").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.withColumn("before", F.coalesce(F.sum("size").over(inner), F.lit(0))).where("before < half")
-    totals = bins.groupBy("pool", "half").agg(F.sum("size").alias("size"), *[F.sum(k).alias(k) for k in sums])
+    half = F.floor((F.col("n") + len(FEATURES) + 1) / 2)
+    bins = bins.withColumn("before", F.coalesce(F.sum("size").over(inner), F.lit(0))).where(F.col("before") < half)
+    totals = bins.groupBy("pool", "n").agg(F.sum("size").alias("size"), *[F.sum(k).alias(k) for k in sums])
     means = {f"m{i}": F.col(f"s{i}") / F.col("size") for i in range(len(names))}
     covariances = {f"c{i}{j}": F.col(f"s{i}{j}") / F.col("size") - means[f"m{i}"] * means[f"m{j}"] for i in range(len(names)) for j in range(i + 1)}
-    return _factored(totals.withColumns(means | covariances))
+    return _factored(totals.withColumns(means | covariances), list(FEATURES.values()))
 
 
-def _log_determinant() -> Column:
-    return reduce(lambda a, b: a + b, [F.log(f"l{i}{i}") for i in range(len(FEATURES))])
+def _log_determinant(estimate: str) -> Column:
+    return reduce(lambda a, b: a + b, [F.log(f"{estimate}.l{i}{i}") for i in range(len(FEATURES))])
 
 
 def robust_pools(rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant centre and Cholesky factor of the rows of each ``pool``.
+    """Minimum-covariance-determinant centre ``m..`` and covariance ``c..`` of the
+    rows of each ``pool``, with its number of rows ``n``.
 
-    Concentration steps never raise a pool's determinant; they end when the
-    sum of all pools' log determinants stands still.
+    A pool takes part in concentration steps for as long as they lower its
+    determinant.  The covariance is scaled so that half of the pool's rows lie
+    within the distance that half of all normal vectors have.
     """
-    groups, before = stored(_start(rows), "quality-groups"), None
-    for _ in range(MAX_STEPS):
-        groups = stored(_concentrated(rows, groups), "quality-groups")
-        total = groups.agg(F.sum(_log_determinant())).first()[0]
-        if total is None or before is not None and total > before - 1e-3:
-            break
-        before = total
+    estimate = F.struct("n", *_names("m"), *_names("l"))
+    groups = stored(_concentrated(rows, _start(rows)).select("pool", estimate.alias("best"), F.lit(True).alias("moving")), "quality-groups")
+    while not (moving := groups.where("moving").select("pool", "best.*")).isEmpty():
+        nearer = _concentrated(rows, moving).select("pool", estimate.alias("next"))
+        falls = F.coalesce(_log_determinant("next") < _log_determinant("best") - SETTLED, F.lit(False))
+        groups = stored(groups.join(nearer, "pool", "left").select("pool", F.when(falls, F.col("next")).otherwise(F.col("best")).alias("best"), falls.alias("moving")), "quality-groups")
+    groups = groups.select("pool", "best.*")
     distances = _with_estimates(rows, groups).select("pool", _distance().alias("distance"))
     scale = distances.groupBy("pool").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
-    return stored(groups.join(scale, "pool"), "quality-groups")
+    products = {f"c{i}{j}": F.col("scale") * reduce(lambda a, b: a + b, [F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j + 1)])
+                for i in range(len(FEATURES)) for j in range(i + 1)}
+    return stored(groups.join(scale, "pool").withColumns(products).select("pool", "n", *_names("m"), *_names("c")), "quality-groups")
+
+
+def _blended(groups: DataFrame, wider: DataFrame, key: Column) -> DataFrame:
+    """Moments of each pool together with ``ADDED_DOCUMENTS`` of the wider pool ``key``."""
+    wider = wider.select(F.col("pool").alias("_wider"), *[F.col(c).alias(f"_{c}") for c in _names("m") + _names("c")])
+    own = F.col("n") / (F.col("n") + ADDED_DOCUMENTS)
+    mixed = {c: own * F.col(c) + (1 - own) * F.col(f"_{c}") for c in _names("m") + _names("c")}
+    for i in range(len(FEATURES)):
+        for j in range(i + 1):
+            mixed[f"c{i}{j}"] += own * (1 - own) * (F.col(f"m{i}") - F.col(f"_m{i}")) * (F.col(f"m{j}") - F.col(f"_m{j}"))
+    joined = groups.withColumn("_wider", key).join(wider, "_wider")
+    return joined.select("pool", "n", *[c.alias(name) for name, c in mixed.items()])
+
+
+def source_estimates(passed: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor by which the documents of each source are judged."""
+    pools = robust_pools(passed.select(F.explode(F.array(*map(_pool, range(3)))).alias("pool"), *FEATURES))
+    sources, languages, corpus = (pools.where(F.col("pool.level") == level) for level in range(3))
+    whole = F.struct(F.lit(2).alias("level"), *[F.lit(None).cast("string").alias(c) for c in ("lang", "source")])
+    language = F.struct(F.lit(1).alias("level"), F.col("pool.lang").alias("lang"), F.lit(None).cast("string").alias("source"))
+    blended = _blended(sources, _blended(languages, corpus, whole), language)
+    return stored(_factored(blended, [0.0] * len(FEATURES)), "quality-sources")
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:
@@ -199,15 +220,11 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     """
     measured = text_statistics(documents.select("doc_id", "lang", "source", text_key().alias("text_key"), "text")).drop("text")
     rows = stored(measured.withColumns(_features()), "text-statistics")
-    passed = rows.where("not base_failed")
-    pools = _pools(passed)
-    groups = robust_pools(passed.join(pools, _same_source(passed, pools)).select("pool", *FEATURES))
-    judges = pools.where("judges")
-    judged = rows.join(judges, _same_source(rows, judges), "left").join(groups, "pool", "left")
+    judged = _with_estimates(rows.withColumn("pool", _pool(0)), source_estimates(rows.where("not base_failed")), "left")
     beyond = {name: F.col(name) - F.col(f"m{i}") for i, name in enumerate(FEATURES)}
     beyond["word_length"] = F.abs(beyond["word_length"])  # words can be too short as well
     worse = reduce(lambda a, b: a | b, [beyond[name] > 3 * floor for name, floor in FEATURES.items()])
-    distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
+    distance = F.when(~F.col("base_failed"), _distance())
     outlier = F.coalesce((distance > MAX_DISTANCE) & worse, F.lit(False))
     return judged.select(
         "doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
