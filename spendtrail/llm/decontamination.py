@@ -6,9 +6,13 @@ equal seeds, so a document that contains a benchmark window also contains its
 seed, whatever surrounds it.  Documents and benchmark meet on seeds; a shared
 seed is then extended to the full window around it.
 
-The seeds of the benchmark are first summarised in a bit set of fixed size,
-which every document task holds.  It only spares the shuffle the seeds that no
-item has; what passes it is joined exactly.
+The seeds of the benchmark are first summarised in a bit set, which every
+document task holds.  It only spares the shuffle the seeds that no item has; what
+passes it is joined exactly.
+
+Items are listed once for each combination of windows found, not for each
+document, so a phrase that a whole benchmark shares stays cheap however many
+documents use it.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ from spendtrail.llm.words import ALPHANUMERIC, LOWER, Sequences, Words, as_long,
 
 WINDOW_WORDS = 10
 SEED_WORDS = 5
-FILTER_BITS = 23  # a bit set of one megabyte
+#: The bit set holds 2**n bits, about 16 for each seed of the benchmark; n lies between these.
+FILTER_BITS = (16, 28)
 
 _WINDOW = "begin: int, length: int, seed: bigint, window: bigint"
 
@@ -79,37 +84,30 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     id_type = items.schema["item_id"].dataType.simpleString()
     rows = items.mapInArrow(windows, f"item_id: {id_type}, n_words: bigint, windows: array<struct<{_WINDOW}>>")
     flat = rows.select("item_id", F.inline("windows"))
-    return stored(flat.groupBy("length", "seed", "window").agg(F.collect_set("item_id").alias("items")), "benchmark-windows")
+    windows = flat.groupBy("length", "seed", "window").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return stored(windows.withColumn("shared_by", F.xxhash64("items")), "benchmark-windows")
 
 
-def _seed_filter(windows: DataFrame) -> np.ndarray:
-    """A bit for each possible leading ``FILTER_BITS`` bits of a seed."""
-    at = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
+def _seed_filter(windows: DataFrame) -> tuple[int, np.ndarray]:
+    """A bit for each possible value of the leading bits of a seed, and their number."""
+    bits = min(max((16 * windows.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+    at = F.shiftrightunsigned("seed", 64 - bits)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
-    packed = np.zeros((1 << FILTER_BITS) // 64, np.int64)
+    packed = np.zeros((1 << bits) // 64, np.int64)
     words = windows.select(F.shiftright(at, 6).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit"))
     for word, value in words.toLocalIterator():
         packed[word] = value
-    return packed.view(np.uint64)
-
+    return bits, packed.view(np.uint64)
 
-def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Which words of each document lie inside a benchmark window.
 
-    Words are runs of letters and digits, A-Z lower-cased.  A window is
-    ``WINDOW_WORDS`` consecutive words of an item, or the whole item when it is
-    shorter.  Returns a row per document row: ``doc_id``, ``text_key``,
-    ``n_words``, ``n_hit`` (words inside any occurring window) and ``items``
-    (ids of the items with occurring windows, as a set; items without an id
-    count as hits but are not listed).  Null and empty texts have no words; an
-    empty benchmark hits nothing; other columns of either table are ignored.
-    """
-    windows = _benchmark_windows(benchmark)
+def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """A row per document row: ``doc_id``, ``text_key``, ``n_words``, ``n_hit`` and
+    ``combination``, the ``shared_by`` of all windows found, sorted."""
     lengths = [(row.length, False) for row in windows.select("length").distinct().collect()] or [(WINDOW_WORDS, False)]
-    seed_filter = _seed_filter(windows)
+    bits, seed_filter = _seed_filter(windows)
 
     def admitted(seeds: np.ndarray) -> np.ndarray:
-        at = seeds >> np.uint64(64 - FILTER_BITS)
+        at = seeds >> np.uint64(64 - bits)
         return (seed_filter[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
     def candidates(batches):
@@ -120,29 +118,51 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     seeded = texts.mapInArrow(candidates, f"doc_id: {id_type}, text_key: bigint, n_words: bigint, windows: array<struct<{_WINDOW}>>")
     rows = stored(seeded.withColumn("row", F.monotonically_increasing_id()), "document-seeds")
 
-    found = rows.select("row", F.inline("windows")).join(windows, ["seed", "window", "length"])
+    found = rows.select("row", F.inline("windows")).join(windows.drop("items"), ["seed", "window", "length"])
     spans = F.sort_array(F.collect_set(F.struct("begin", (F.col("begin") + F.col("length")).alias("end"))))
-    hits = found.groupBy("row").agg(spans.alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    hits = found.groupBy("row").agg(spans.alias("spans"), F.sort_array(F.collect_set("shared_by")).alias("combination"))
     covered = F.expr("""aggregate(spans, named_struct('reached', 0, 'words', 0L),
         (a, s) -> named_struct('reached', greatest(a.reached, s.end), 'words', a.words + greatest(s.end - greatest(a.reached, s.begin), 0)),
         a -> a.words)""")
-    hits = hits.select("row", covered.alias("n_hit"), "items")
+    hits = hits.select("row", covered.alias("n_hit"), "combination")
     return rows.drop("windows").join(hits, "row", "left").select(
         "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("items", F.array().cast(windows.schema["items"].dataType)).alias("items"))
+        F.coalesce("combination", F.array().cast("array<bigint>")).alias("combination"))
+
+
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which words of each document lie inside a benchmark window, and whose they are.
+
+    Words are runs of letters and digits, A-Z lower-cased.  A window is
+    ``WINDOW_WORDS`` consecutive words of an item, or the whole item when it is
+    shorter.  Returns two tables.  The first has a row per document row:
+    ``doc_id``, ``text_key``, ``n_words``, ``n_hit`` (words inside any occurring
+    window) and ``combination``, a key into the second.  That one lists, for each
+    ``combination`` other than the empty one, the ``items`` with occurring windows
+    (sorted ids; items without an id count as hits but are not listed).  Null and
+    empty texts have no words; an empty benchmark hits nothing; other columns of
+    either table are ignored.
+    """
+    windows = _benchmark_windows(benchmark)
+    hits = stored(_hits(documents, windows), "benchmark-hits")
+    shared = windows.select("shared_by", F.explode("items").alias("item")).distinct()
+    each = hits.select("combination").distinct().select("combination", F.explode("combination").alias("shared_by"))
+    items = F.sort_array(F.collect_set("item")).alias("items")  # leaves out nulls
+    return hits, each.join(shared, "shared_by", "left").groupBy("combination").agg(items)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words and which benchmark items it leaks."""
-    hits = benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hits, items = benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     ids = F.sort_array(F.transform("items", lambda i: i.cast("string")))
-    return hits.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    digests = items.select("combination", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"))
+    return hits.join(digests, "combination", "left").select(
+        "doc_id", "n_words", "n_hit", F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, that share no window with the benchmark."""
-    leaking = stored(benchmark_hits(documents, benchmark).where("n_hit > 0").select("doc_id", "text_key").distinct(), "leaking")
+    leaking = stored(_hits(documents, _benchmark_windows(benchmark)).where("n_hit > 0").select("doc_id", "text_key").distinct(), "leaking")
     same = documents["doc_id"].eqNullSafe(leaking["doc_id"]) & (text_key() == leaking["text_key"])
     return documents.join(leaking, same, "left_anti")

@@ -47,6 +47,13 @@ def test_no_benchmark_hits_nothing(spark):
     assert decontamination.without_benchmark(frame(spark, ROWS), nothing).count() == len(ROWS)
 
 
+def test_items_are_listed_once_for_a_shared_phrase(spark):
+    phrase = " ".join(f"w{i}" for i in range(12))
+    items = spark.createDataFrame([(i, phrase) for i in range(50)] + [(50, phrase + " end")], "item_id: bigint, text: string")
+    hits, listed = decontamination.benchmark_hits(frame(spark, [(i, f"{i} {phrase}", "en", "a") for i in range(40)]), items)
+    assert [r["items"] for r in listed.collect()] == [list(range(51))] and {r.n_hit for r in hits.collect()} == {12}
+
+
 def test_filters_keep_columns_and_choose_rows(spark):
     docs = frame(spark, ROWS, CLASHING)
     items = spark.createDataFrame(ITEMS, "item_id: bigint, text: string")
@@ -144,6 +151,40 @@ def test_quality_judges_small_sources_and_languages(spark):
     assert {r.doc_id for r in verdicts if r.kept} == set(range(66)) and all(r.distance is not None for r in verdicts)
 
 
+def test_robust_estimates_ignore_outliers(spark):
+    import numpy as np
+    rng, names = np.random.default_rng(9), list(quality_rules.FEATURES)
+    spread = np.array([[1, 0.5, 0, 0], [0.5, 1, 0, 0], [0, 0, 4, 1], [0, 0, 1, 2]])
+    values = np.vstack([rng.multivariate_normal([1, 2, 3, 4], spread, 3000), rng.normal(40, 1, (900, 4))])
+
+    half, near = (len(values) + 5) // 2, values[np.argsort(((values - np.median(values, 0)) ** 2).sum(1))]
+    for _ in range(100):  # the estimate on sorted distances
+        centre, covariance = near[:half].mean(0), np.cov(near[:half].T, bias=True)
+        near = values[np.argsort(np.einsum("ij,jk,ik->i", values - centre, np.linalg.inv(covariance), values - centre))]
+    rows = spark.createDataFrame([(1, *map(float, v)) for v in values], "pool: int, " + ", ".join(f"{n}: double" for n in names))
+    found = quality_rules.robust_pools(rows).first()
+    assert found.n == len(values) and np.abs(np.array([found[f"m{i}"] for i in range(4)]) - centre).max() < 0.1
+    diagonal = np.array([found[f"c{i}{i}"] for i in range(4)])
+    ratio = diagonal / np.diag(covariance)
+    assert ratio.max() / ratio.min() < 1.25 and (diagonal > np.diag(spread) * 0.7).all() and (diagonal < np.diag(spread) * 1.8).all()
+
+
+def test_quality_changes_gradually_with_a_source(spark):
+    import random
+    draw = random.Random(11)
+    words = ["".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 8))) for _ in range(3000)]
+    text = lambda extra: " ".join(w + "#" * (draw.random() < extra) for w in draw.choices(words, k=200))
+    others = [(i, text(0), "en", "plain") for i in range(300)]
+    odd = (999, text(0.6), "en", "listings")
+    listings = [(1000 + i, text(0.2), "en", "listings") for i in range(60)]
+    found = []
+    for n in (20, 30, 39, 40, 41, 60):
+        verdicts = quality_rules.quality_verdicts(frame(spark, [*others, odd, *listings[:n]])).collect()
+        assert all(r.kept for r in verdicts if r.doc_id != 999)
+        found.append(next(r.distance for r in verdicts if r.doc_id == 999))
+    assert all(abs(a - b) < 0.35 * max(a, b) for a, b in zip(found, found[1:])), found
+
+
 def test_close_pairs_equal_brute_force():
     import numpy as np
     rng = np.random.default_rng(2)
