@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.text import collated_key
+from spendtrail.functions.text import collated_key, text_or_empty
 from spendtrail.operators.grouping import count_of, direct_value, grouped, per_group, rows
 from spendtrail.plans.common import layer
+from spendtrail.session import checkpoint_dir
 
 QUANTILE_ACCURACY = 10_000
 
@@ -60,12 +61,15 @@ def heavy_hitters(df: DataFrame, keys: list[Column], share: float, tracked: int
 def approx_top_destination_cities(spark: SparkSession, folder: str, share: float = 0.015) -> DataFrame:
     """Destination cities that hold about ``share`` of all legs or more.
 
-    Estimates are off by under 0.1% of the legs.  A second look at the legs of
-    the cities found gives each its smallest spelling."""
-    legs = layer(spark, folder, "raw_trecho").legs
-    keys = [collated_key("destino_uf"), collated_key("destino_cidade")]
-    found = heavy_hitters(legs, keys, share).checkpoint(eager=True)
-    labelled = legs.select(keys[0].alias("k0"), keys[1].alias("k1"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("destino_uf", "destino_cidade")])
-    return labelled.join(F.broadcast(found), ["k0", "k1"]).groupBy("k0", "k1", "n").agg(  # at most 2 / share rows
-        F.min("destino_uf").alias("destino_uf"), F.min("destino_cidade").alias("destino_cidade")).select(
-        "destino_uf", "destino_cidade", F.col("n").alias("qtd_trechos_estimada"))
+    Estimates are off by under 0.1% of the legs.  Only the legs' destinations are
+    stored; states and cities are then shown by their smallest spelling there, the
+    same on every row, as in the exact report."""
+    checkpoint_dir(spark)
+    names = ("destino_uf", "destino_cidade")
+    places = layer(spark, folder, "raw_trecho").legs.select(*[text_or_empty(c).alias(c) for c in names]).checkpoint(eager=True)
+    found = heavy_hitters(places, [collated_key(c) for c in names], share).checkpoint(eager=True)
+    for i, name in enumerate(names):
+        frequent = F.broadcast(found.select(f"k{i}").distinct())  # at most 2 / share rows
+        spellings = places.select(collated_key(name).alias(f"k{i}"), name).join(frequent, f"k{i}", "left_semi").distinct()
+        found = found.join(spellings.groupBy(f"k{i}").agg(F.min(name).alias(name)), f"k{i}")
+    return found.select(*names, F.col("n").alias("qtd_trechos_estimada"))

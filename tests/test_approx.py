@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.text import collated_key
 from spendtrail.plans import approx
 from spendtrail.plans.common import layer
+from spendtrail.plans.legs import destination_cities
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,9 @@ def test_heavy_hitter_cities(spark, folder):
             assert key not in got
     for key, est in got.items():
         assert abs(est - exact[key]) <= 0.005 * n
+
+
+def test_heavy_hitter_cities_are_labelled_as_in_the_exact_report(spark, folder):
+    exact = {(r.destino_uf, r.destino_cidade) for r in destination_cities(layer(spark, folder, "raw_trecho").legs).collect()}
+    found = {(r.destino_uf, r.destino_cidade) for r in approx.approx_top_destination_cities(spark, folder).collect()}
+    assert found and found <= exact
