@@ -29,8 +29,10 @@ from spendtrail.llm.words import ALPHANUMERIC, LOWER, Sequences, Words, as_long,
 
 WINDOW_WORDS = 10
 SEED_WORDS = 5
-#: The bit set holds 2**n bits, about 16 for each seed of the benchmark; n lies between these.
-FILTER_BITS = (16, 28)
+#: The bit set holds 2**n bits, n between these (1 to 32 megabytes) and large enough
+#: that at most one in ``BITS_PER_SEED`` other windows passes while the upper end allows it.
+FILTER_BITS = (23, 28)
+BITS_PER_SEED = 1000
 
 _WINDOW = "begin: int, length: int, seed: bigint, window: bigint"
 
@@ -90,7 +92,7 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 def _seed_filter(windows: DataFrame) -> tuple[int, np.ndarray]:
     """A bit for each possible value of the leading bits of a seed, and their number."""
-    bits = min(max((16 * windows.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+    bits = min(max((BITS_PER_SEED * windows.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
     at = F.shiftrightunsigned("seed", 64 - bits)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
     packed = np.zeros((1 << bits) // 64, np.int64)
