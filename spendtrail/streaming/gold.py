@@ -1,22 +1,17 @@
 """The payer aggregate kept current while trips and payments stream in.
 
-Trip rows and payment rows are merged into one event stream keyed by collated
-trip id and handled by ``applyInPandasWithState``.  Per trip the state keeps how
-many trip rows arrived, whether the single trip row passed its checks, and the
-trip's valid payments summed per (paying agency, spelling) — a handful of
-counters however many payments the trip has.  A trip counts only while it has
-exactly one valid trip row, so a payment may arrive before its trip, and a
-second trip row retracts everything the trip had contributed.  The operator
-emits signed deltas (rows, non-null amounts, cents, trips); a ledger keeps their
-sums, from which the gold rows are read.
+Trip rows and payment rows are counted by collated trip id: trip rows, valid ones
+among them, and the trip's valid payments summed per (paying agency, spelling).
+A trip counts only while it has exactly one trip row and that one is valid, so a
+payment may arrive before its trip, and a second trip row retracts everything the
+trip had contributed.  Each micro-batch adds the signed changes of the trips it
+has rows of (rows, non-null amounts, cents, trips) to a ledger, from which the
+gold rows are read.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,91 +20,43 @@ from spendtrail.functions.text import collated_key
 from spendtrail.operators.silver import KEY
 from spendtrail.operators.validate import ROW_OK, typed_rows
 from spendtrail.schemas import PAYMENTS, TRIPS, raw_schema
-from spendtrail.streaming.ledger import ledger_sink, read_ledger
+from spendtrail.streaming.ledger import BEFORE, counts_sink, read_ledger
 
-EVENT_COLUMNS = [KEY, "kind", "ok", "agency_key", "agency", "cents", "has_value"]
 DELTA_SCHEMA = "agency_key string, agency string, rows long, nonnull long, cents long, trips long"
-TRIP_STATE = "n long, ok boolean, acc string"
-
-
-def track_trip(key, frames, state):
-    """Per trip: emit the signed changes of its contribution to the payer aggregate."""
-    import json
-
-    import pandas as pd
-
-    if state.exists:
-        n, ok, acc_text = state.get
-        acc = json.loads(acc_text)
-    else:
-        n, ok, acc = 0, False, {}
-    old_live = n == 1 and ok
-    old_acc = {a: {s: list(v) for s, v in spell.items()} for a, spell in acc.items()}
-
-    added = {}
-    for frame in frames:  # one at a time: a frequent id can have many rows
-        trips = frame[frame["kind"] == "t"]
-        if len(trips):
-            ok = n == 0 and len(trips) == 1 and bool(trips.iloc[0]["ok"])
-            n += len(trips)
-        pays = frame[(frame["kind"] == "p") & frame["ok"].astype(bool)]
-        pays = pays.assign(cents=pays["cents"].where(pays["has_value"].astype(bool), 0).astype("int64"), one=1)
-        sums = pays.groupby(["agency_key", "agency"])[["one", "has_value", "cents"]].sum()
-        for (a, s), *v in sums.itertuples():
-            cell = added.setdefault(a, {}).setdefault(s, [0, 0, 0])
-            for i in range(3):
-                cell[i] += int(v[i])
-    for a, spell in added.items():
-        for s, v in spell.items():
-            cur = acc.setdefault(a, {}).setdefault(s, [0, 0, 0])
-            for i in range(3):
-                cur[i] += v[i]
-    new_live = n == 1 and ok
-
-    out = []
-
-    def emit(table, sign):
-        for a, spell in table.items():
-            for s, v in spell.items():
-                out.append((a, s, sign * v[0], sign * v[1], sign * v[2], 0))
-
-    if old_live and new_live:
-        emit(added, 1)
-        out += [(a, None, 0, 0, 0, 1) for a in added if a not in old_acc]
-    elif new_live:
-        emit(acc, 1)
-        out += [(a, None, 0, 0, 0, 1) for a in acc]
-    elif old_live:
-        emit(old_acc, -1)
-        out += [(a, None, 0, 0, 0, -1) for a in old_acc]
-    state.update((n, ok, json.dumps(acc)))
-    yield pd.DataFrame(out, columns=["agency_key", "agency", "rows", "nonnull", "cents", "trips"]).astype(
-        {"rows": "int64", "nonnull": "int64", "cents": "int64", "trips": "int64"})
-
-
-# Executors run the state function without importing this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def trip_events(trips_raw: DataFrame) -> DataFrame:
-    typed = typed_rows(trips_raw, TRIPS)
-    return typed.select(KEY, F.lit("t").alias("kind"), F.col(ROW_OK).alias("ok"),
-                        F.lit(None).cast("string").alias("agency_key"), F.lit(None).cast("string").alias("agency"),
-                        F.lit(None).cast("long").alias("cents"), F.lit(False).alias("has_value"))
-
-
-def payment_events(payments_raw: DataFrame) -> DataFrame:
-    typed = typed_rows(payments_raw, PAYMENTS)
-    return typed.select(KEY, F.lit("p").alias("kind"), F.col(ROW_OK).alias("ok"),
-                        collated_key("nome_orgao_pagador").alias("agency_key"),
-                        F.col("nome_orgao_pagador").alias("agency"),
-                        (F.col("valor") * 100).cast("long").alias("cents"),
-                        F.col("valor").isNotNull().alias("has_value"))
-
-
-def payer_deltas(trips_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
-    events = trip_events(trips_raw).unionByName(payment_events(payments_raw))
-    return events.groupBy(KEY).applyInPandasWithState(track_trip, DELTA_SCHEMA, TRIP_STATE, "append", "NoTimeout")
+
+
+def single_valid_trip(when: str = "") -> Column:
+    """Whether a trip id has exactly one trip row, and that one is valid."""
+    trip = Window.partitionBy(KEY)
+    return (F.sum("trip_rows" + when).over(trip) == 1) & (F.sum("valid_trips" + when).over(trip) == 1)
+
+
+def trip_counts(trips_raw: DataFrame) -> DataFrame:
+    none, zero = F.lit(None).cast("string"), F.lit(0).cast("long")
+    return typed_rows(trips_raw, TRIPS).select(
+        KEY, none.alias("agency_key"), none.alias("agency"), F.lit(1).cast("long").alias("trip_rows"),
+        F.col(ROW_OK).cast("long").alias("valid_trips"), zero.alias("rows"), zero.alias("nonnull"), zero.alias("cents"))
+
+
+def payment_counts(payments_raw: DataFrame) -> DataFrame:
+    zero = F.lit(0).cast("long")
+    return typed_rows(payments_raw, PAYMENTS).filter(ROW_OK).select(
+        KEY, collated_key("nome_orgao_pagador").alias("agency_key"), F.col("nome_orgao_pagador").alias("agency"),
+        zero.alias("trip_rows"), zero.alias("valid_trips"), F.lit(1).cast("long").alias("rows"),
+        F.col("valor").isNotNull().cast("long").alias("nonnull"),
+        F.coalesce((F.col("valor") * 100).cast("long"), zero).alias("cents"))
+
+
+def payer_changes(counts: DataFrame) -> DataFrame:
+    """What a batch changes in the payer aggregate."""
+    sums, agency = ("rows", "nonnull", "cents"), Window.partitionBy(KEY, "agency_key")
+    shown = counts
+    for when in ("", BEFORE):
+        first = F.min(F.when(F.col("rows" + when) > 0, F.col("agency"))).over(agency)  # an agency's trip counts once, with this spelling
+        shown = shown.withColumns({"live" + when: single_valid_trip(when), "trips" + when: (F.col("agency") == first).cast("long")})
+    value = lambda c, when: F.when(F.col("live" + when), F.coalesce(F.col(c + when), F.lit(0))).otherwise(0)
+    return shown.filter(F.col("agency").isNotNull()).select(
+        "agency_key", "agency", *[(value(c, "") - value(c, BEFORE)).cast("long").alias(c) for c in (*sums, "trips")])
 
 
 def start_streaming_gold(spark: SparkSession, trips_landing: str, payments_landing: str, ledger: str,
@@ -120,8 +67,8 @@ def start_streaming_gold(spark: SparkSession, trips_landing: str, payments_landi
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(path)
-    deltas = payer_deltas(read("raw_viagem", trips_landing), read("raw_pagamento", payments_landing))
-    return (deltas.writeStream.foreachBatch(ledger_sink(ledger, DELTA_SCHEMA))
+    counts = trip_counts(read("raw_viagem", trips_landing)).unionByName(payment_counts(read("raw_pagamento", payments_landing)))
+    return (counts.writeStream.foreachBatch(counts_sink(ledger, DELTA_SCHEMA, checkpoint, KEY, payer_changes))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -25,16 +25,3 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def write_raw(spark, folder, tables: dict):
-    """Write raw tables given as {name: (columns, rows)}; missing columns are ''."""
-    from spendtrail.schemas import RAW_COLUMNS
-    for table, (columns, rows) in tables.items():
-        full = []
-        for r in rows:
-            values = dict(zip(columns, r))
-            full.append(tuple(values.get(c, "") for c in RAW_COLUMNS[table]))
-        schema = ", ".join(f"{c} string" for c in RAW_COLUMNS[table])
-        spark.createDataFrame(full, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
-    return str(folder)

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_raw
+from raw_rows import write_raw
 from spendtrail.operators.ranks import exact_quantiles
 from spendtrail.plans import audits, gold
 from test_golden import LEGS, PAYMENTS, TICKETS, TRIPS

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import write_raw
+from raw_rows import write_raw
 from spendtrail.plans import gold, load, payments, questions, trips
 
 # Made-up travel records for the test.

@@ -9,7 +9,7 @@ import pytest
 from spendtrail.plans.pipeline import run_pipeline
 from spendtrail.schemas import LOAD_TABLES, RAW_COLUMNS, member_name
 from spendtrail.sinks.tables import TableStore
-from conftest import write_raw
+from raw_rows import write_raw
 from test_golden import LEGS, PAYMENTS, TICKETS, TRIPS
 
 TABLES = {"raw_viagem": TRIPS, "raw_pagamento": PAYMENTS, "raw_trecho": LEGS, "raw_passagem": TICKETS}

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import write_raw
+from raw_rows import write_raw
 from spendtrail.plans import approx, quality, trips
 
 ID = "identificador_do_processo_de_viagem"

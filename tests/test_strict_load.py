@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import write_raw
+from raw_rows import write_raw
 from spendtrail.operators.silver import SilverLayer
 from spendtrail.plans.load import SilverLoadError, load_silver
 from spendtrail.sinks.tables import TableStore

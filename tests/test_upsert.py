@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from conftest import write_raw
+from raw_rows import write_raw
 from spendtrail.operators.silver import SilverLayer
 from spendtrail.plans.upsert import change_report, merge_trips, upsert_trips
 from spendtrail.sinks.tables import TableStore
