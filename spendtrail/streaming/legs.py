@@ -3,20 +3,15 @@
 Legs are typed and checked row by row as in the silver load, and orphans are
 dropped against the silver trip keys (a static table joined to the stream).
 Leg numbers must be unique per trip, and a pair seen twice is quarantined whole,
-even when its copies arrive in different files.  So legs that carry a number are
-keyed by (trip, number) in ``applyInPandasWithState``: the state holds how many
-legs the pair has seen and where the first one went, and the operator emits +1
-when a pair's only leg arrives and -1 when a second leg retracts it.  Legs
-without a number never clash and count directly.  A ledger keeps the sums of all
-deltas per (state key, spelling).
+even when its copies arrive in different files.  So legs are counted by trip, leg
+number and state: a pair's only leg adds 1 to its state when it arrives, and a
+second leg takes that back.  Legs without a number never clash.  A ledger keeps
+the sums of all changes per (state key, spelling).
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,51 +19,24 @@ from spendtrail.functions.text import collated_key
 from spendtrail.operators.silver import KEY
 from spendtrail.operators.validate import ROW_OK, typed_rows
 from spendtrail.schemas import LEGS, raw_schema
-from spendtrail.streaming.ledger import ledger_sink, read_ledger
+from spendtrail.streaming.ledger import BEFORE, counts_sink, read_ledger
 
 DELTA_SCHEMA = "uf_key string, uf string, delta long"
-PAIR_STATE = "n long, ok boolean, uf_key string, uf string"
-
-
-def track_pair(key, frames, state):
-    """Per (trip, leg number): emit +1 when its single leg is valid, -1 when a
-    later leg makes the pair a repeat."""
-    import pandas as pd
-
-    if state.exists:
-        n, ok, uf_key, uf = state.get
-    else:
-        n, ok, uf_key, uf = 0, False, None, None
-    rows = [f for f in frames if len(f)]
-    out = []
-    if rows:
-        batch = pd.concat(rows, ignore_index=True)
-        if n == 0:
-            first = batch.iloc[0]
-            ok, uf_key, uf = bool(first["ok"]), first["uf_key"], first["uf"]
-            if len(batch) == 1 and ok:
-                out.append((uf_key, uf, 1))
-        elif n == 1 and ok:
-            out.append((uf_key, uf, -1))
-        n += len(batch)
-        state.update((n, ok, uf_key, uf))
-    yield pd.DataFrame(out, columns=["uf_key", "uf", "delta"]).astype({"delta": "int64"})
 
 
-# Executors run the state function without importing this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def numbered_legs(legs_raw: DataFrame, trip_keys: DataFrame) -> DataFrame:
+    """Legs of known trips, to be counted by trip, leg number and state."""
+    return typed_rows(legs_raw, LEGS).join(trip_keys, KEY, "left_semi").select(
+        KEY, F.col("sequencia_trecho").cast("string").alias("number"), collated_key("destino_uf").alias("uf_key"),
+        F.col("destino_uf").alias("uf"), F.lit(1).cast("long").alias("legs"), F.col(ROW_OK).cast("long").alias("valid"))
 
 
-def leg_deltas(legs_raw: DataFrame, trip_keys: DataFrame) -> DataFrame:
-    """Streaming (uf_key, uf, delta) rows from a stream of raw leg rows."""
-    typed = typed_rows(legs_raw, LEGS).join(trip_keys, KEY, "left_semi")
-    shaped = typed.select(KEY, "sequencia_trecho", F.col(ROW_OK).alias("ok"),
-                          collated_key("destino_uf").alias("uf_key"), F.col("destino_uf").alias("uf"))
-    numbered = shaped.filter(F.col("sequencia_trecho").isNotNull()).groupBy(KEY, "sequencia_trecho") \
-        .applyInPandasWithState(track_pair, DELTA_SCHEMA, PAIR_STATE, "append", "NoTimeout")
-    unnumbered = shaped.filter(F.col("sequencia_trecho").isNull() & F.col("ok")).select(
-        "uf_key", "uf", F.lit(1).cast("long").alias("delta"))
-    return numbered.unionByName(unnumbered)
+def state_changes(counts: DataFrame) -> DataFrame:
+    """What a batch changes in the legs per state."""
+    def shown(when):
+        alone = F.sum("legs" + when).over(Window.partitionBy(KEY, "number")) == 1
+        return F.when(F.col("number").isNull() | alone, F.col("valid" + when)).otherwise(0)
+    return counts.select("uf_key", "uf", (shown("") - shown(BEFORE)).alias("delta")).filter("delta != 0")
 
 
 def start_leg_counts(spark: SparkSession, landing: str, trip_keys: DataFrame, ledger: str, checkpoint: str,
@@ -77,8 +45,8 @@ def start_leg_counts(spark: SparkSession, landing: str, trip_keys: DataFrame, le
     reader = spark.readStream.schema(raw_schema("raw_trecho"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    deltas = leg_deltas(reader.parquet(landing), trip_keys)
-    return (deltas.writeStream.foreachBatch(ledger_sink(ledger, DELTA_SCHEMA))
+    legs = numbered_legs(reader.parquet(landing), trip_keys)
+    return (legs.writeStream.foreachBatch(counts_sink(ledger, DELTA_SCHEMA, checkpoint, KEY, state_changes))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -1,9 +1,10 @@
 """Streams kept current as files arrive: repeats retract counts, replays add nothing."""
 
-from conftest import write_raw
+from raw_rows import write_raw
 from spendtrail.schemas import RAW_COLUMNS
 from spendtrail.operators.silver import SilverLayer
 from spendtrail.sources.tables import read_raw
+from spendtrail.streaming import ledger as streaming_ledger, legs
 from spendtrail.streaming.gold import gold_from_ledger, start_streaming_gold
 from spendtrail.streaming.ledger import ledger_sink, read_ledger
 from spendtrail.streaming.legs import leg_counts, start_leg_counts
@@ -42,6 +43,20 @@ def test_replayed_batch_counts_once(spark, tmp_path):
     assert sorted(map(tuple, read_ledger(spark, path, schema).collect())) == [("a", 0), ("b", 6)]
 
 
+def test_counts_survive_replays_and_merges(spark, tmp_path, monkeypatch):
+    # Made-up legs: the second leg 1 of trip "a" comes three batches after the first, and its batch is replayed.
+    monkeypatch.setattr(streaming_ledger, "MERGE_EVERY", 2)
+    ledger, schema = str(tmp_path / "ledger"), "_k string, number string, uf_key string, uf string, legs long, valid long"
+    add = streaming_ledger.counts_sink(ledger, legs.DELTA_SCHEMA, str(tmp_path / "checkpoint"), "_k", legs.state_changes)
+    seen = []
+    for batch_id, rows in enumerate([[("a", "1"), ("b", None)], [("b", None)], [("c", "1")], [("a", "1"), ("b", "2")], [("a", "1")]]):
+        for _ in range(2):
+            add(spark.createDataFrame([(*row, "ACRE", "Acre", 1, 1) for row in rows], schema), batch_id)
+        seen.append(leg_counts(spark, ledger).first().qtd_trechos)
+    assert seen == [2, 3, 4, 4, 4]
+    assert list((tmp_path / "checkpoint" / "counts" / "merged").iterdir())
+
+
 def test_payments_count_while_their_trip_is_unique(spark, tmp_path):
     # Made-up records: the payments of trip 1 arrive before it; a second row of trip 1 takes them out again.
     trips, pays, ledger, ckpt = (str(tmp_path / n) for n in ("trips", "pays", "ledger", "ckpt"))
