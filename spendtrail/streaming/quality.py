@@ -3,103 +3,60 @@
 The counts of a trip id depend on rows of all four tables: child rows are
 checked only while their trip exists in silver (exactly one valid trip row),
 otherwise they count as orphans, and a second trip row turns every row of that
-id into a repeat.  So rows of all tables become one event stream keyed by
-collated trip id; ``applyInPandasWithState`` keeps per trip only counters (trip
-rows, rule counts per table, rows per leg number) and emits the change of the
-trip's contribution to every (table, rule) count.  Arrival order and file split
-do not matter: the contribution is a function of the rows seen.
+id into a repeat.  So rows of all tables are counted by collated trip id, table
+and rule (legs also by number), and each micro-batch adds to a ledger how the
+contributions of its trips to every (table, rule) count change.  Arrival order
+and file split do not matter: a contribution is a function of the rows seen.
 """
 
 from __future__ import annotations
 
-import sys
+from functools import reduce
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendtrail.operators.silver import KEY, sorted_rules
+from spendtrail.operators.silver import KEY
 from spendtrail.operators.validate import ROW_OK, rule_flag, rules_of, typed_rows
 from spendtrail.schemas import LOAD_TABLES, SPECS, raw_schema
-from spendtrail.streaming.ledger import ledger_sink, read_ledger
+from spendtrail.streaming.ledger import BEFORE, counts_sink, read_ledger
 
 DELTA_SCHEMA = "table string, rule string, delta long"
-STATE_SCHEMA = "summary string"
+TRIPS_TABLE = "raw_viagem"
+VALID = "valid"  # counts trip rows that break no rule of their own
 
 
-def track_quality(key, frames, state):
-    """Per trip id: emit new minus old contribution to the (table, rule) counts."""
-    import json
-
-    import pandas as pd
-
-    s = json.loads(state.get[0]) if state.exists else {"n": 0, "ok": False, "trip": {}, "child": {}, "seq": {}}
-
-    def contribution(st):
-        out = {}
-        for rule, c in st["trip"].items():
-            out[("raw_viagem", rule)] = c
-        if st["n"] >= 2:
-            out[("raw_viagem", "repeated_id")] = st["n"]
-        live = st["n"] == 1 and st["ok"]
-        for table, cell in st["child"].items():
-            if live:
-                for rule, c in cell["rules"].items():
-                    out[(table, rule)] = out.get((table, rule), 0) + c
-            else:
-                out[(table, "orphan")] = cell["rows"]
-        if live:
-            repeated = sum(c for c in st["seq"].values() if c >= 2)
-            if repeated:
-                out[("raw_trecho", "repeated_sequence")] = repeated
-        return out
-
-    def count(counts, values):
-        for value, n in values.value_counts().items():
-            counts[str(value)] = counts.get(str(value), 0) + int(n)
-
-    before = contribution(s)
-    for frame in frames:  # one at a time: a frequent id can have many rows
-        for table, rows in frame.groupby("table"):
-            if table == "raw_viagem":
-                if s["n"] == 0:
-                    s["ok"] = bool(rows["ok"].iloc[0])
-                s["n"] += len(rows)
-                count(s["trip"], rows["rules"].explode())
-            else:
-                cell = s["child"].setdefault(table, {"rows": 0, "rules": {}})
-                cell["rows"] += len(rows)
-                count(cell["rules"], rows["rules"].explode())
-                if table == "raw_trecho":
-                    count(s["seq"], rows["seq"].dropna().astype("int64"))
-    after = contribution(s)
-    state.update((json.dumps(s),))
-    deltas = [(t, r, after.get((t, r), 0) - before.get((t, r), 0)) for (t, r) in set(before) | set(after)]
-    yield pd.DataFrame([d for d in deltas if d[2]], columns=["table", "rule", "delta"]).astype({"delta": "int64"})
-
-
-# Executors run the state function without importing this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def quality_events(table: str, raw: DataFrame) -> DataFrame:
-    """(trip key, table, row-level rules broken, leg number, row ok) per raw row."""
+def rule_hits(table: str, raw: DataFrame) -> DataFrame:
+    """Every row under each rule that it breaks, or may break together with others
+    of its trip: each trip row could repeat an id, each child row be an orphan and
+    each leg repeat a number."""
     spec = SPECS[table]
-    typed = typed_rows(raw, spec)
-    flags = {r: F.col(rule_flag(r)) for r in rules_of(spec)}
-    seq = F.col("sequencia_trecho") if table == "raw_trecho" else F.lit(None).cast("int")
-    return typed.select(KEY, F.lit(table).alias("table"), sorted_rules(flags).alias("rules"),
-                        seq.alias("seq"), F.col(ROW_OK).alias("ok"))
-
-
-def quality_deltas(streams: dict[str, DataFrame]) -> DataFrame:
-    events = None
-    for table, raw in streams.items():
-        e = quality_events(table, raw)
-        events = e if events is None else events.unionByName(e)
-    return events.groupBy(KEY).applyInPandasWithState(track_quality, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                                      "NoTimeout")
+    typed, no_number = typed_rows(raw, spec), F.lit(None).cast("string")
+    hit = lambda rule, number=no_number: F.struct(F.lit(rule).alias("rule"), number.alias("number"))
+    hits = [F.when(F.col(rule_flag(r)), hit(r)) for r in rules_of(spec)]
+    if table == TRIPS_TABLE:
+        hits += [hit("repeated_id"), F.when(F.col(ROW_OK), hit(VALID))]
+    else:
+        hits.append(hit("orphan"))
+    if table == "raw_trecho":
+        number = F.col("sequencia_trecho")
+        hits.append(F.when(number.isNotNull(), hit("repeated_sequence", number.cast("string"))))
+    return typed.select(KEY, F.lit(table).alias("table"), F.inline(F.array_compact(F.array(*hits)))).withColumn("n", F.lit(1).cast("long"))
+
+
+def rule_changes(counts: DataFrame) -> DataFrame:
+    """What a batch changes in the violation counts."""
+    table, rule, trip = F.col("table"), F.col("rule"), Window.partitionBy(KEY)
+
+    def shown(when):
+        n = F.col("n" + when)
+        trips = lambda name: F.sum(F.when((table == TRIPS_TABLE) & (rule == name), n)).over(trip)
+        in_silver = F.coalesce((trips("repeated_id") == 1) & (trips(VALID) == 1), F.lit(False))
+        counted = (F.when(rule == VALID, False).when(rule == "repeated_id", n > 1).when(table == TRIPS_TABLE, True)
+                   .when(rule == "orphan", ~in_silver).when(rule == "repeated_sequence", in_silver & (n > 1)).otherwise(in_silver))
+        return F.when(counted, n).otherwise(0)
+    return counts.select("table", "rule", (shown("") - shown(BEFORE)).alias("delta")).filter("delta != 0")
 
 
 def start_quality_monitor(spark: SparkSession, landing: str, ledger: str, checkpoint: str,
@@ -111,7 +68,8 @@ def start_quality_monitor(spark: SparkSession, landing: str, ledger: str, checkp
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         streams[table] = reader.parquet(f"{landing.rstrip('/')}/{table}")
-    return (quality_deltas(streams).writeStream.foreachBatch(ledger_sink(ledger, DELTA_SCHEMA))
+    hits = reduce(DataFrame.unionByName, [rule_hits(table, raw) for table, raw in streams.items()])
+    return (hits.writeStream.foreachBatch(counts_sink(ledger, DELTA_SCHEMA, checkpoint, KEY, rule_changes))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
