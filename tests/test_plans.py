@@ -39,3 +39,17 @@ def test_plan_shape(spark, data_root, name):
         if "Exchange SinglePartition" in line:
             # Allowed only for global aggregates: one partial row per task.
             assert "Aggregate" in lines[i + 1] and "partial_" in lines[i + 1], plan
+
+
+def test_child_rows_are_joined_before_they_are_parsed(spark, data_root):
+    from spendtrail.plans.common import layer
+    plan = layer(spark, str(data_root / "sf0.001")).child_checked("raw_pagamento", keep_raw=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_bad__" in plan and "_bad__" not in plan[plan.index("Join LeftOuter"):]
+
+
+def test_distinct_values_are_dealt_out_before_they_are_counted(spark):
+    from spendtrail.operators.grouping import distinct_count, grouped
+    rows = spark.createDataFrame([("A", "1"), ("a", "1"), ("A", "2")], "name string, trip string")
+    counted = grouped(rows, [("name", "name")], [distinct_count("trips", "trip")])
+    assert "RebalancePartitions" in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert list(map(tuple, counted.collect())) == [("A", 2)]
