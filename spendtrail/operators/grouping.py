@@ -14,8 +14,9 @@ sorts the whole input on the map side.  ``grouped`` avoids that with two levels:
 
 A distinct count adds its column to the first level, which then has a row per
 spelling and distinct value, and counts the values in the second; the input is
-scanned once.  Sketches, and distinct counts beyond the first, cannot be merged
-that way: they run as a separate aggregation over the collated key and are
+scanned once.  Such rows hardly combine, so a task would have to hold almost all of
+its input: rows are first dealt by value into partitions of limited size.  Sketches,
+and distinct counts beyond the first, cannot be merged that way: they run as a separate aggregation over the collated key and are
 joined to the small grouped result.
 
 With several labels, the first level is checkpointed: each label's smallest
@@ -153,6 +154,8 @@ def grouped(
     base = df.select(*inputs, *needed)
     group_cols = gk + kk
 
+    if counted:
+        base = base.hint("rebalance", "__d")
     per_spelling = base.groupBy(*group_cols, *lk, *dk).agg(
         *[p for m in plain for p in m.partial], F.count(F.lit(1)).alias("__rows"))
     merges = [p for m in plain for p in m.merge]
