@@ -2,8 +2,8 @@
 
 Spark cannot split or decompress a zip member, so this is a Python data source
 (``spark.read.format("zipcsv")``) with one input partition per archive: each
-task opens its archive, streams the named member through a Latin-1 CSV parser
-and yields Arrow record batches, never extracting files or holding a member in
+task opens its archive, streams the named member through Arrow's CSV parser
+and yields record batches, never extracting files or holding a member in
 memory.  Columns bind by position to the raw schema; a missing member, a
 damaged archive or a line with another field count fails the job with a message
 naming the archive and member.
@@ -46,8 +46,42 @@ def opened(path: str):
     return io.BufferedReader(files.open_input_file(path), READ_BYTES)
 
 
+class Unclosed:
+    """An open file that whoever reads it cannot close."""
+
+    closed = False
+
+    def __init__(self, file):
+        self.read = file.read
+
+    def close(self):
+        pass
+
+
 def csv_batches(raw, names: Sequence[str], where: str):
-    """Rows of an open CSV file as Arrow batches; ``where`` names it in errors."""
+    """Rows of an open CSV file as Arrow batches; ``where`` names it in errors.
+
+    Arrow parses the file in blocks.  From a block on that it does not take, for
+    instance as a text is longer than the block or a line has another number of
+    fields, rows are parsed one by one."""
+    import pyarrow as pa
+    from pyarrow import csv
+
+    done = 0
+    try:
+        batches = csv.open_csv(
+            Unclosed(raw), csv.ReadOptions(use_threads=False, block_size=READ_BYTES, column_names=list(names), skip_rows_after_names=1, encoding="iso-8859-1"),
+            csv.ParseOptions(delimiter=";", newlines_in_values=True), csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())))
+        for batch in batches:
+            yield batch
+            done += batch.num_rows
+    except pa.ArrowInvalid:
+        raw.seek(0)
+        yield from row_batches(raw, names, where, done)
+
+
+def row_batches(raw, names: Sequence[str], where: str, skip: int):
+    """Rows of an open CSV file, parsed one by one, without the first ``skip``."""
     import csv
     import io
     import sys
@@ -67,6 +101,9 @@ def csv_batches(raw, names: Sequence[str], where: str):
             continue
         if len(row) != len(names):
             raise ValueError(f"{where}: line {rows.line_num} has {len(row)} fields, expected {len(names)}")
+        if skip:
+            skip -= 1
+            continue
         pending.append(row)
         if len(pending) >= BATCH_ROWS:
             yield batch(pending)

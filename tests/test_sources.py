@@ -145,3 +145,27 @@ def test_archives_of_one_name_and_long_fields_all_load(spark, tmp_path):
     for table in LOAD_TABLES:
         rows = sorted(list(r) for r in read_raw_table(spark, store, table).collect())
         assert [r[0] for r in rows] == ["0", "1"] and all(len(r[1]) == 200_000 and r[2] == "\r\n" for r in rows)
+
+
+def test_blocks_and_single_rows_are_parsed_alike(monkeypatch):
+    import io
+
+    from spendtrail.sources import zipcsv
+    monkeypatch.setattr(zipcsv, "READ_BYTES", 64)
+    head, row = b"h;h;h\r\n", b"1;2;3\r\n"
+    files = [b"", head, head[:-2], head + row * 9, head + b"\n" + row, b'"h\r\nh";h\n' + row, head + b'NA;null;""\n', head + b'a"b;"a"b;\xe7',  # made up for the test
+             head + row * 30 + b'"' + b"x\r" * 200 + b'";;\r\n' + row, head + row * 30 + b"1;2\r\n" + row, head + b'1;2;"3']
+
+    def parsed(batches):
+        try:
+            return [list(r.values()) for batch in batches for r in batch.to_pylist()]
+        except ValueError as error:
+            return str(error)
+
+    one_by_one = [parsed(zipcsv.row_batches(io.BytesIO(file), "abc", "f", 0)) for file in files]
+    assert [parsed(zipcsv.csv_batches(io.BytesIO(file), "abc", "f")) for file in files] == one_by_one
+    assert one_by_one[-2] == "f: line 32 has 2 fields, expected 3" and len(one_by_one[-3]) == 32
+
+    monkeypatch.setattr(zipcsv, "row_batches", None)  # plain rows never need it
+    monkeypatch.setattr(zipcsv, "READ_BYTES", 4 << 20)
+    assert parsed(zipcsv.csv_batches(io.BytesIO(head + row * 20_000), "abc", "f")) == [["1", "2", "3"]] * 20_000
