@@ -158,3 +158,17 @@ def test_child_tables_stage_only_trip_keys(spark, tmp_path, monkeypatch):
     assert set(staged) == {"trip-keys", "checked-raw_pagamento"} and staged["trip-keys"].columns == [KEY]
     kept = staged["checked-raw_pagamento"].where("_row_ok").select("`raw:valor`").distinct().collect()
     assert [tuple(r) for r in kept] == [(None,)]
+
+
+def test_full_load_finds_orphans_by_their_ids_alone(spark, tmp_path, monkeypatch):
+    from spendtrail.operators.silver import KEY, SilverLayer
+    from spendtrail.plans.load import silver_build
+
+    staged, keep = {}, SilverLayer._stored
+    monkeypatch.setattr(SilverLayer, "_stored", staticmethod(lambda df, name: staged.setdefault(name, keep(df, name))))
+    trips = (TRIPS[0], [["1"], ["2"], ["3"], ["3"]])  # made-up rows; trip 3 is given twice, so its children have none
+    folder = write_raw(spark, tmp_path / "raw", TABLES | {"raw_viagem": trips, "raw_pagamento": (PAYMENTS[0], [["1"], ["1 "], ["3"], ["9"], ["9"]])})
+    counts = {r.table: (r.raw_rows, r.orphans) for r in silver_build(spark, folder).collect()}
+    assert counts["silver_pagamento"] == (5, 3)
+    strays = staged["strays-raw_pagamento"]
+    assert strays.columns == [KEY] and sorted(r[0] for r in strays.collect()) == ["3", "9"]
