@@ -63,3 +63,13 @@ def test_create_layers_keeps_or_resets(spark, tmp_path):
     create_layers(spark, store, reset=True)
     assert store.read("raw_viagem").count() == 0
     assert store.read("silver_pagamento").columns[0] == "id_pagamento"
+
+
+def test_each_value_is_parsed_once(spark):
+    from spendtrail.operators.validate import typed_rows
+    from spendtrail.schemas import SPECS, raw_schema
+
+    for table, spec in SPECS.items():
+        rows = spark.createDataFrame([], raw_schema(table)).repartition(2)  # an empty local table would be optimised away
+        plan = typed_rows(rows, spec)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RLIKE") == sum(f.kind != "text" for f in spec.fields)
