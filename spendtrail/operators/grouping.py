@@ -139,9 +139,7 @@ def grouped(
     gk = [f"__g{i}" for i in range(len(labels))]
     lk = [f"__l{i}" for i in range(len(labels))]
     kk = [f"__k{i}" for i in range(len(keys))]
-    inputs: list[Column] = []
-    for (_, c), g, lab in zip(labels, gk, lk):
-        inputs += [collated_key(c).alias(g), text_or_empty(c).alias(lab)]
+    inputs = [text_or_empty(c).alias(lab) for (_, c), lab in zip(labels, lk)]
     inputs += [as_col(c).alias(k) for (_, c), k in zip(keys, kk)]
 
     plain = [m for m in measures if m.direct is None]
@@ -156,6 +154,7 @@ def grouped(
 
     if counted:
         base = base.hint("rebalance", "__d")
+    base = base.withColumns({g: collated_key(lab) for g, lab in zip(gk, lk)})  # not moved with the rows
     per_spelling = base.groupBy(*group_cols, *lk, *dk).agg(
         *[p for m in plain for p in m.partial], F.count(F.lit(1)).alias("__rows"))
     merges = [p for m in plain for p in m.merge]

@@ -172,3 +172,14 @@ def test_full_load_finds_orphans_by_their_ids_alone(spark, tmp_path, monkeypatch
     assert counts["silver_pagamento"] == (5, 3)
     strays = staged["strays-raw_pagamento"]
     assert strays.columns == [KEY] and sorted(r[0] for r in strays.collect()) == ["3", "9"]
+
+
+def test_numbering_stores_silver_columns_alone(spark, tmp_path, monkeypatch):
+    from spendtrail.operators import keys
+    from spendtrail.plans.load import silver_payments
+    from spendtrail.schemas import SPECS
+
+    laid_out, keep = [], keys.stored
+    monkeypatch.setattr(keys, "stored", lambda df, path: laid_out.append(df.columns) or keep(df, path))
+    assert silver_payments(spark, write_raw(spark, tmp_path / "raw", TABLES)).count() > 0
+    assert laid_out == [[*SPECS["raw_pagamento"].names, "__part", "__pos"]]
